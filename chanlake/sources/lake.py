@@ -108,6 +108,31 @@ def append_lake(spark: SparkSession, records: dict[str, DataFrame], root: str) -
     return committed_harvests(spark, root)
 
 
+def replace_harvests(spark: SparkSession, records: dict[str, DataFrame], root: str) -> None:
+    """Replace the lake partitions of the harvests in ``records`` and commit new ones.
+
+    For a harvest whose responses are still landing (a continuous harvest):
+    each recomputation replaces the partitions the previous one wrote.
+    """
+    create_lake(spark, root)
+    for dataset in DATASETS:
+        (
+            records[dataset]
+            .select(*schemas.LAKE[dataset].fieldNames())
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("harvest_id")
+            .parquet(_path(root, dataset))
+        )
+    done = committed_harvests(spark, root).select("harvest_id")
+    ids = reduce(
+        lambda a, b: a.unionByName(b), [records[d].select("harvest_id") for d in DATASETS]
+    ).distinct()
+    ids.join(done, "harvest_id", "left_anti").select(
+        "harvest_id", F.current_timestamp().alias("committed_at")
+    ).coalesce(1).write.mode("append").parquet(_path(root, COMMITS))
+
+
 def seed_lake(spark: SparkSession, lake: dict[str, DataFrame], root: str) -> None:
     """Copy existing lake datasets, as they are, into a lake root and commit them."""
     append_lake(spark, lake, root)
