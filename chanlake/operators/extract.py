@@ -473,11 +473,22 @@ def harvest(
     the ``quarantine`` and the intermediate extractions. Kept records are
     exactly those not in the quarantine.
     """
-    playlists = first_playlist(requests, responses)
-    channels = extract_channels(requests, responses, playlists)
     video_ids = list_video_ids(requests, responses, max_videos)
-    videos = extract_videos(video_ids, responses)
-    comments = extract_comments(video_ids, responses, max_comments)
+    stages = {
+        "channel_records": extract_channels(requests, responses),
+        "video_ids": video_ids,
+        "video_records": extract_videos(video_ids, responses),
+        "comment_records": extract_comments(video_ids, responses, max_comments),
+    }
+    return kept_records(requests, stages)
+
+
+def kept_records(requests: DataFrame, stages: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Kept lake records and the quarantine, from the four extraction stages."""
+    channels = stages["channel_records"]
+    video_ids = stages["video_ids"]
+    videos = stages["video_records"]
+    comments = stages["comment_records"]
     quarantine = harvest_quarantine(channels, video_ids, videos, comments)
 
     harvested_at = requests.groupBy("harvest_id").agg(F.min("requested_at").alias("harvested_at"))
@@ -509,11 +520,7 @@ def harvest(
         "videos": kept_videos,
         "comments": kept_comments,
         "quarantine": quarantine,
-        "playlists": playlists,
-        "channel_records": channels,
-        "video_ids": video_ids,
-        "video_records": videos,
-        "comment_records": comments,
+        **stages,
     }
 
 

@@ -27,17 +27,30 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def key_rows(batch: dict[str, DataFrame]) -> DataFrame:
     """Every batch row as ``(harvest_id, table_name, row_key, channel_id)``."""
-    return _union(
-        [
+    return batch_index(batch).select("harvest_id", "table_name", "row_key", "channel_id")
+
+
+def batch_index(batch: dict[str, DataFrame]) -> DataFrame:
+    """Every batch row's key, owner and parent key, in one narrow frame.
+
+    ``(harvest_id, table_name, row_key, channel_id, parent_table, parent_key)``;
+    the parent columns are NULL for channels. All key and parent rules read
+    this index instead of the wide batch tables.
+    """
+    frames = []
+    for t in TABLES:
+        fk, parent = schemas.FOREIGN_KEY.get(t, (None, None))
+        frames.append(
             batch[t].select(
                 "harvest_id",
                 F.lit(t).alias("table_name"),
                 F.col(schemas.PRIMARY_KEY[t]).alias("row_key"),
                 "channel_id",
+                F.lit(parent).cast("string").alias("parent_table"),
+                (F.col(fk) if fk else F.lit(None)).cast("string").alias("parent_key"),
             )
-            for t in TABLES
-        ]
-    )
+        )
+    return _union(frames)
 
 
 def stored_keys(wh: dict[str, DataFrame]) -> DataFrame:
@@ -50,15 +63,14 @@ def stored_keys(wh: dict[str, DataFrame]) -> DataFrame:
     ).filter(F.col("row_key").isNotNull()).distinct()
 
 
-def _key_counts(batch: dict[str, DataFrame]) -> DataFrame:
+def _key_counts(index: DataFrame) -> DataFrame:
     """Non-NULL keys per harvest and owning channel, with how many rows hold them.
 
     Pre-aggregating per owner first shrinks copies before the window that
     totals a key over its harvest.
     """
     per_owner = (
-        key_rows(batch)
-        .filter(F.col("row_key").isNotNull())
+        index.filter(F.col("row_key").isNotNull())
         .groupBy("harvest_id", "table_name", "row_key", "channel_id")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
@@ -66,13 +78,15 @@ def _key_counts(batch: dict[str, DataFrame]) -> DataFrame:
     return per_owner.withColumn("harvest_rows", F.sum("rows").over(in_harvest))
 
 
-def check_primary_keys(batch: dict[str, DataFrame], wh: dict[str, DataFrame]) -> DataFrame:
+def check_primary_keys(
+    batch: dict[str, DataFrame], wh: dict[str, DataFrame], index: DataFrame | None = None
+) -> DataFrame:
     """Keys that are NULL, repeated within their harvest, or already stored."""
-    rows = key_rows(batch)
-    null_keys = rows.filter(F.col("row_key").isNull()).select(
+    index = batch_index(batch) if index is None else index
+    null_keys = index.filter(F.col("row_key").isNull()).select(
         "harvest_id", "table_name", "row_key", "channel_id", F.lit("null_key").alias("rule")
     )
-    counts = _key_counts(batch)
+    counts = _key_counts(index)
     repeated = counts.filter(F.col("harvest_rows") >= 2).select(
         "harvest_id", "table_name", "row_key", "channel_id", F.lit("repeated_in_batch").alias("rule")
     )
@@ -82,32 +96,17 @@ def check_primary_keys(batch: dict[str, DataFrame], wh: dict[str, DataFrame]) ->
     return null_keys.distinct().unionByName(repeated).unionByName(stored).select(*VIOLATION_COLUMNS)
 
 
-def _child_rows(batch: dict[str, DataFrame]) -> DataFrame:
-    """Rows with a non-NULL parent: ``(harvest_id, table_name, row_key, channel_id, parent_table, parent_key)``."""
-    frames = []
-    for t, (fk, parent) in schemas.FOREIGN_KEY.items():
-        frames.append(
-            batch[t].select(
-                "harvest_id",
-                F.lit(t).alias("table_name"),
-                F.col(schemas.PRIMARY_KEY[t]).alias("row_key"),
-                "channel_id",
-                F.lit(parent).alias("parent_table"),
-                F.col(fk).alias("parent_key"),
-            )
-        )
-    return _union(frames).filter(F.col("parent_key").isNotNull()).distinct()
-
-
-def orphan_rows(batch: dict[str, DataFrame], wh: dict[str, DataFrame]) -> DataFrame:
+def orphan_rows(
+    batch: dict[str, DataFrame], wh: dict[str, DataFrame], index: DataFrame | None = None
+) -> DataFrame:
     """Child rows whose parent is neither in their harvest's batch nor stored.
 
     Keeps ``parent_table`` and ``parent_key`` so the ordered load can see
     whether an earlier harvest supplied the parent.
     """
+    index = batch_index(batch) if index is None else index
     batch_parents = (
-        key_rows(batch)
-        .filter(F.col("row_key").isNotNull())
+        index.filter(F.col("row_key").isNotNull())
         .select(
             "harvest_id",
             F.col("table_name").alias("parent_table"),
@@ -119,16 +118,19 @@ def orphan_rows(batch: dict[str, DataFrame], wh: dict[str, DataFrame]) -> DataFr
         F.col("table_name").alias("parent_table"), F.col("row_key").alias("parent_key")
     )
     return (
-        _child_rows(batch)
+        index.filter(F.col("parent_key").isNotNull())
+        .distinct()
         .join(batch_parents, ["harvest_id", "parent_table", "parent_key"], "left_anti")
         .join(stored_parents, ["parent_table", "parent_key"], "left_anti")
     )
 
 
-def check_foreign_keys(batch: dict[str, DataFrame], wh: dict[str, DataFrame]) -> DataFrame:
+def check_foreign_keys(
+    batch: dict[str, DataFrame], wh: dict[str, DataFrame], index: DataFrame | None = None
+) -> DataFrame:
     """Playlists, videos and comments whose non-NULL parent is missing."""
     return (
-        orphan_rows(batch, wh)
+        orphan_rows(batch, wh, index)
         .select("harvest_id", "table_name", "row_key", "channel_id", F.lit("missing_parent").alias("rule"))
         .distinct()
     )
@@ -170,11 +172,13 @@ def check_column_limits(batch: dict[str, DataFrame], int32: bool = False) -> Dat
     )
 
 
-def batch_violations(batch: dict[str, DataFrame], wh: dict[str, DataFrame]) -> DataFrame:
+def batch_violations(
+    batch: dict[str, DataFrame], wh: dict[str, DataFrame], index: DataFrame | None = None
+) -> DataFrame:
     """All violations of the load rules, against the warehouse as given."""
     return (
-        check_primary_keys(batch, wh)
-        .unionByName(check_foreign_keys(batch, wh))
+        check_primary_keys(batch, wh, index)
+        .unionByName(check_foreign_keys(batch, wh, index))
         .unionByName(check_column_limits(batch, int32=False))
     )
 
@@ -184,13 +188,10 @@ def load_units(lake_channels: DataFrame) -> DataFrame:
     return lake_channels.select("harvest_id", "channel_id").distinct()
 
 
-def batch_row_counts(batch: dict[str, DataFrame]) -> DataFrame:
-    """Batch rows per harvest, channel and table, in one aggregation."""
-    tagged = _union(
-        [batch[t].select("harvest_id", "channel_id", F.lit(t).alias("_t")) for t in TABLES]
-    )
-    return tagged.groupBy("harvest_id", "channel_id").agg(
-        *[F.count(F.when(F.col("_t") == t, 1)).alias(f"{t[:-1]}_rows") for t in TABLES]
+def batch_row_counts(index: DataFrame) -> DataFrame:
+    """Batch rows per harvest, channel and table, in one aggregation over the index."""
+    return index.groupBy("harvest_id", "channel_id").agg(
+        *[F.count(F.when(F.col("table_name") == t, 1)).alias(f"{t[:-1]}_rows") for t in TABLES]
     )
 
 
@@ -202,13 +203,14 @@ def load_channels(
     One violation in any of its four tables rejects the channel; a channel
     already stored is rejected.
     """
+    index = batch_index(batch)
     violations = (
-        batch_violations(batch, wh)
+        batch_violations(batch, wh, index)
         .groupBy("harvest_id", "channel_id")
         .agg(F.count(F.lit(1)).alias("violations"))
     )
     units = load_units(lake["channels"])
-    counts = batch_row_counts(batch)
+    counts = batch_row_counts(index)
     out = units.join(violations, ["harvest_id", "channel_id"], "left").join(
         counts, ["harvest_id", "channel_id"], "left"
     )

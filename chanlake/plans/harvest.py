@@ -4,9 +4,9 @@ Reads the responses once, keeps the counted copy of every key, extracts and
 types channel, playlist, video and comment records, writes the quarantine
 with reasons, and appends the kept records to the lake by harvest.
 
-The extraction is checkpointed once to the shared checkpoint folder before
-it is written: the lake append, the quarantine and the summary all read it,
-and none of them recomputes the JSON parsing. A harvest interrupted before
+Each extraction stage is written once to the shared checkpoint folder and
+read back: the lake append, the quarantine and the summary all read the
+stages, and none of them recomputes the JSON parsing. A harvest interrupted before
 its commit is rewritten, not doubled, when the job runs again.
 """
 
@@ -15,10 +15,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.operators.extract import harvest, harvest_summary
+from chanlake.operators.extract import (
+    extract_channels,
+    extract_comments,
+    extract_videos,
+    harvest_summary,
+    kept_records,
+    list_video_ids,
+)
 from chanlake.sources.lake import append_lake
 from chanlake.sources.responses import counted_responses
-from chanlake.sources.workspace import shared_root
+from chanlake.sources.workspace import materialize
 
 QUARANTINE = "_quarantine"
 
@@ -31,13 +38,17 @@ def run_harvest(
     max_comments: int = 10,
 ) -> dict[str, DataFrame]:
     """Extraction of a table of requests, materialised in the checkpoint folder."""
-    shared_root(spark)
-    counted = counted_responses(responses).checkpoint()
-    out = harvest(requests, counted, max_videos, max_comments)
-    return {
-        name: out[name].checkpoint()
-        for name in ("channels", "videos", "comments", "quarantine")
+    counted = materialize(spark, counted_responses(responses), "responses")
+    stages = {
+        "channel_records": lambda: extract_channels(requests, counted),
+        "video_ids": lambda: list_video_ids(requests, counted, max_videos),
     }
+    done = {name: materialize(spark, make(), name) for name, make in stages.items()}
+    done["video_records"] = materialize(spark, extract_videos(done["video_ids"], counted), "video_records")
+    done["comment_records"] = materialize(
+        spark, extract_comments(done["video_ids"], counted, max_comments), "comment_records"
+    )
+    return kept_records(requests, done)
 
 
 def write_quarantine(quarantine: DataFrame, lake_root: str) -> None:

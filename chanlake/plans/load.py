@@ -19,9 +19,9 @@ Taken literally that is a loop over harvests. Here it is decided set-wise:
    always resolves, so rounds are bounded by the longest chain of harvests
    sharing keys (typically the number of times one channel was harvested),
    not by the number of harvests, and each round is a couple of joins over
-   the contested keys only. The small round state is checkpointed to the
-   shared checkpoint folder, so lineage stays short and lost executors
-   recompute nothing older than one round.
+   the contested keys only. The small round state is written to the
+   shared checkpoint folder each round, so lineage stays short and lost
+   executors recompute nothing older than one round.
 
 The decisions equal those of loading harvest after harvest.
 """
@@ -36,7 +36,7 @@ from chanlake.operators import integrity
 from chanlake.operators.shaping import batch_tables
 from chanlake.sources import warehouse as wh_store
 from chanlake.sources.lake import read_lake
-from chanlake.sources.workspace import shared_root
+from chanlake.sources.workspace import materialize
 
 UNIT = ["harvest_id", "channel_id"]
 KEY = ["table_name", "row_key"]
@@ -53,19 +53,21 @@ def harvest_order(lake_channels: DataFrame) -> DataFrame:
     return per_harvest.select("harvest_id", rank.cast("int").alias("load_order"))
 
 
-def _static_violations(batch: dict[str, DataFrame], wh: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+def _static_violations(
+    batch: dict[str, DataFrame], wh: dict[str, DataFrame], index: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """Violations independent of earlier harvests, and orphan comments.
 
     Orphan comments (video neither in the batch nor stored before the load)
     are returned apart, with their parent video, because an earlier harvest
     may supply that video.
     """
-    orphans = integrity.orphan_rows(batch, wh)
+    orphans = integrity.orphan_rows(batch, wh, index)
     fixed_orphans = orphans.filter(F.col("table_name") != "comments").select(
         "harvest_id", "table_name", "row_key", "channel_id", F.lit("missing_parent").alias("rule")
     )
     static = (
-        integrity.check_primary_keys(batch, wh)
+        integrity.check_primary_keys(batch, wh, index)
         .unionByName(fixed_orphans.distinct())
         .unionByName(integrity.check_column_limits(batch, int32=False))
     )
@@ -87,27 +89,27 @@ def ordered_decisions(
     ``harvest_id, channel_id, load_order, accepted, violations``; violations
     are the rule rows against the state each harvest is loaded into.
     """
-    shared_root(spark)
     order = harvest_order(lake_channels)
-    units = integrity.load_units(lake_channels).join(order, "harvest_id").checkpoint()
+    units = materialize(spark, integrity.load_units(lake_channels).join(order, "harvest_id"), "units")
 
-    static, orphan_comments = _static_violations(batch, wh)
-    static = static.checkpoint()
+    index = materialize(spark, integrity.batch_index(batch), "batch_index")
+    static, orphan_comments = _static_violations(batch, wh, index)
+    static = materialize(spark, static, "static_violations")
     static_bad = static.select(*UNIT).distinct()
 
     # Distinct keys per unit, with the unit's place in the load order.
     keys = (
-        integrity.key_rows(batch)
+        index.select("harvest_id", "table_name", "row_key", "channel_id")
         .filter(F.col("row_key").isNotNull())
         .distinct()
         .join(units, UNIT)
-        .checkpoint()
     )
+    keys = materialize(spark, keys, "keys")
     candidates = units.join(static_bad, UNIT, "left_anti")
     held = keys.join(candidates.select(*UNIT), UNIT, "left_semi")
 
     # Orphan comments: resolvable only by a remaining channel of an earlier harvest.
-    orphan_comments = orphan_comments.join(units, UNIT).checkpoint()
+    orphan_comments = materialize(spark, orphan_comments.join(units, UNIT), "orphan_comments")
     first_supplier = (
         held.filter(F.col("table_name") == "videos")
         .groupBy(F.col("row_key").alias("video_id"))
@@ -133,18 +135,18 @@ def ordered_decisions(
     contested = held.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_holders")).filter(F.col("_holders") >= 2)
     awaited = pending.select(F.lit("videos").alias("table_name"), F.col("video_id").alias("row_key")).distinct()
     watched = contested.select(*KEY).unionByName(awaited).distinct()
-    contest = held.join(watched, KEY, "left_semi").select(*KEY, *UNIT, "load_order").checkpoint()
+    contest = materialize(spark, held.join(watched, KEY, "left_semi").select(*KEY, *UNIT, "load_order"), "contest")
 
     involved = contest.select(*UNIT).unionByName(pending.select(*UNIT)).distinct()
-    state = (
-        remaining.join(involved, UNIT, "left_semi")
-        .select(*UNIT, "load_order", F.lit("undecided").alias("status"))
-        .checkpoint()
+    state = materialize(
+        spark,
+        remaining.join(involved, UNIT, "left_semi").select(*UNIT, "load_order", F.lit("undecided").alias("status")),
+        "state",
     )
 
     undecided = state.filter(F.col("status") == "undecided").count()
     while undecided:
-        state = _resolve_round(contest, pending, state).checkpoint()
+        state = materialize(spark, _resolve_round(contest, pending, state), "state")
         left = state.filter(F.col("status") == "undecided").count()
         if left >= undecided:
             raise RuntimeError("load decisions stopped progressing")
@@ -155,7 +157,8 @@ def ordered_decisions(
         .select(*UNIT)
         .unionByName(state.filter(F.col("status") == "accepted").select(*UNIT))
     )
-    return _final_violations(units, keys, static, orphan_comments, accepted)
+    decisions, violations = _final_violations(units, keys, static, orphan_comments, accepted)
+    return materialize(spark, decisions, "decisions"), violations
 
 
 def _resolve_round(contest: DataFrame, pending: DataFrame, state: DataFrame) -> DataFrame:
@@ -278,7 +281,6 @@ def load_lake_to_warehouse(
     batch = batch_tables(fresh)
     wh = wh_store.read_warehouse(spark, warehouse_root)
     decisions, violations = ordered_decisions(spark, fresh["channels"], batch, wh)
-    decisions = decisions.checkpoint()
     wh_store.write_load_partitions(
         accepted_rows(batch, decisions),
         warehouse_root,

@@ -21,7 +21,7 @@ from chanlake.plans import answers, harvest, load
 from chanlake.sources import jdbc, lake as lake_store, warehouse as wh_store
 from chanlake.sources.responses import counted_responses, read_responses as scan_shapes
 from chanlake.sources.tables import read_lake_tables, read_table, read_warehouse_tables
-from chanlake.sources.workspace import new_run_folder
+from chanlake.sources.workspace import materialize, new_run_folder
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -275,7 +275,7 @@ def load_lake_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _seeded_warehouse(spark, tables_dir, "write-warehouse")
-    before = wh_store.table_counts(wh_store.read_warehouse(spark, root)).checkpoint()
+    before = materialize(spark, wh_store.table_counts(wh_store.read_warehouse(spark, root)), "rows_before")
     decisions = load.load_lake_to_warehouse(spark, read_lake_tables(spark, tables_dir), root)
     after = wh_store.table_counts(wh_store.read_warehouse(spark, root))
     appended = accepted_row_counts(spark, tables_dir, decisions)
@@ -324,7 +324,7 @@ def _embedded_database() -> tuple[str, dict[str, str]]:
 
 def export_warehouse_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     url, props = _embedded_database()
-    jdbc.validated_export(read_warehouse_tables(spark, tables_dir), url, props)
+    jdbc.validated_export(spark, read_warehouse_tables(spark, tables_dir), url, props)
     return jdbc.jdbc_summary(jdbc.read_jdbc(spark, url, props)).select("table_name", "row_count")
 
 

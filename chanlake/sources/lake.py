@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chanlake import schemas
+from chanlake.sources.workspace import dataset_exists
 
 DATASETS = list(schemas.LAKE)
 COMMITS = "_harvests"
@@ -40,10 +41,12 @@ def _path(root: str, name: str) -> str:
 def create_lake(spark: SparkSession, root: str) -> None:
     """Create the empty datasets of a lake if they are missing."""
     for dataset in DATASETS:
-        spark.createDataFrame([], schemas.LAKE[dataset]).write.mode("ignore").partitionBy(
-            "harvest_id"
-        ).parquet(_path(root, dataset))
-    spark.createDataFrame([], COMMIT_SCHEMA).write.mode("ignore").parquet(_path(root, COMMITS))
+        if not dataset_exists(spark, _path(root, dataset), schemas.LAKE[dataset]):
+            spark.createDataFrame([], schemas.LAKE[dataset]).write.mode("ignore").partitionBy(
+                "harvest_id"
+            ).parquet(_path(root, dataset))
+    if not dataset_exists(spark, _path(root, COMMITS), COMMIT_SCHEMA):
+        spark.createDataFrame([], COMMIT_SCHEMA).write.mode("ignore").parquet(_path(root, COMMITS))
 
 
 def committed_harvests(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,3 +35,24 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of job ``name``."""
     return f"{shared_root(spark)}/chanlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` once as Parquet under the shared folder and read it back.
+
+    This cuts the lineage (a lost executor recomputes nothing before it) and,
+    unlike an unpersisted RDD checkpoint, computes the frame only once. The
+    read-back frame also gives the adaptive planner exact sizes.
+    """
+    path = f"{shared_root(spark)}/chanlake/stage-{uuid.uuid4().hex[:12]}-{name}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def dataset_exists(spark: SparkSession, path: str, schema: StructType) -> bool:
+    """Whether a dataset folder exists, asked through the reader (no job runs)."""
+    try:
+        spark.read.schema(schema).parquet(path)
+        return True
+    except AnalysisException:
+        return False

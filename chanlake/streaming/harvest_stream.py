@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chanlake import schemas
-from chanlake.operators.extract import harvest, harvest_summary
-from chanlake.plans.harvest import write_quarantine
+from chanlake.operators.extract import harvest_summary
+from chanlake.plans.harvest import run_harvest, write_quarantine
 from chanlake.sources.lake import replace_harvests
-from chanlake.sources.responses import counted_responses
 
 LANDED = "_landed"
 SUMMARY = "_summary"
@@ -41,10 +40,8 @@ def harvest_batch(spark: SparkSession, requests: DataFrame, batch: DataFrame, ba
     )
     touched = batch.select("harvest_id").distinct()
     responses = _landed(spark, lake_root).join(touched, "harvest_id", "left_semi")
-    counted = counted_responses(responses).checkpoint()
     reqs = requests.join(touched, "harvest_id", "left_semi")
-    out = harvest(reqs, counted)
-    records = {name: out[name].checkpoint() for name in ("channels", "videos", "comments", "quarantine")}
+    records = run_harvest(spark, reqs, responses)
     write_quarantine(records["quarantine"], lake_root)
     replace_harvests(spark, records, lake_root)
     harvest_summary(records, records["quarantine"]).write.mode("overwrite").option(
