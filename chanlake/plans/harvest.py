@@ -38,7 +38,8 @@ def run_harvest(
     max_comments: int = 10,
 ) -> dict[str, DataFrame]:
     """Extraction of a table of requests, materialised in the checkpoint folder."""
-    counted = materialize(spark, counted_responses(responses), "responses")
+    # Staged by resource kind: each parser below reads only its own bodies.
+    counted = materialize(spark, counted_responses(responses), "responses", ["resource"])
     stages = {
         "channel_records": lambda: extract_channels(requests, counted),
         "video_ids": lambda: list_video_ids(requests, counted, max_videos),

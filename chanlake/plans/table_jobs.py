@@ -24,10 +24,19 @@ from chanlake.sources.tables import read_lake_tables, read_table, read_warehouse
 from chanlake.sources.workspace import materialize, new_run_folder
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _inputs(spark: SparkSession, tables_dir: str, staged: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Requests and counted responses.
+
+    Jobs that parse several resource kinds get the counted copies staged by
+    kind, so the raw responses are scanned and aggregated once; jobs that
+    parse one kind read them directly, with the kind filter pushed below the
+    aggregation.
+    """
     requests = read_table(spark, tables_dir, "harvest_requests")
-    responses = counted_responses(read_table(spark, tables_dir, "api_responses"))
-    return requests, responses
+    counted = counted_responses(read_table(spark, tables_dir, "api_responses"))
+    if staged:
+        counted = materialize(spark, counted, "responses", ["resource"])
+    return requests, counted
 
 
 # --- lake history -----------------------------------------------------------
@@ -146,7 +155,7 @@ def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize.normalize_counts(_inputs(spark, tables_dir)[1])
+    return normalize.normalize_counts(_inputs(spark, tables_dir, staged=False)[1])
 
 
 def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +163,7 @@ def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize.normalize_durations(_inputs(spark, tables_dir)[1])
+    return normalize.normalize_durations(_inputs(spark, tables_dir, staged=False)[1])
 
 
 def fill_optional_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,7 +182,7 @@ def extract_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def list_video_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.list_video_ids(*_inputs(spark, tables_dir))
+    return extract.list_video_ids(*_inputs(spark, tables_dir, staged=False))
 
 
 def extract_videos(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,30 +75,39 @@ def parse_bodies(counted: DataFrame, resource: str) -> DataFrame:
 
 
 def read_responses(responses: DataFrame) -> DataFrame:
-    """The counted copy of every response key and the shape of its body."""
+    """The counted copy of every response key and the shape of its body.
+
+    One scan and one aggregation: each body is parsed once, with its own
+    kind's schema, inside a CASE on ``resource`` that evaluates only the
+    matching branch.
+    """
     counted = counted_responses(responses)
-    shapes = []
-    for resource in schemas.RESOURCES:
-        parsed = parse_bodies(counted, resource)
-        shapes.append(
-            parsed.select(
-                *KEY,
-                "fetched_at",
-                "copies",
-                "malformed",
-                F.size("doc.items").cast("int").alias("_size"),
-                F.col("doc.nextPageToken").alias("next_page_token"),
-            )
-        )
-    out = shapes[0]
-    for more in shapes[1:]:
-        out = out.unionByName(more)
-    # size() of a NULL array is -1 with legacy settings and NULL otherwise.
-    return out.select(
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
+    docs = counted.select(
+        *KEY,
+        "fetched_at",
+        "copies",
+        "body",
+        *[
+            F.when(F.col("resource") == r, F.from_json("body", schemas.BODY_SCHEMAS[r], options)).alias(f"_doc_{r}")
+            for r in schemas.RESOURCES
+        ],
+    )
+    malformed = F.lit(None).cast("boolean")
+    size = F.lit(None).cast("int")
+    token = F.lit(None).cast("string")
+    for r in schemas.RESOURCES:
+        doc = F.col(f"_doc_{r}")
+        mine = F.col("resource") == r
+        bad = is_malformed(F.col("body"), doc)
+        malformed = F.when(mine, bad).otherwise(malformed)
+        size = F.when(mine & ~bad & doc["items"].isNotNull(), F.size(doc["items"])).otherwise(size)
+        token = F.when(mine & ~bad, doc["nextPageToken"]).otherwise(token)
+    return docs.select(
         *KEY,
         "fetched_at",
         "copies",
-        "malformed",
-        F.when(F.col("_size") >= 0, F.col("_size")).alias("item_count"),
-        "next_page_token",
+        malformed.alias("malformed"),
+        size.cast("int").alias("item_count"),
+        token.alias("next_page_token"),
     )

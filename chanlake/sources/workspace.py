@@ -37,16 +37,22 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/chanlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
+def materialize(
+    spark: SparkSession, frame: DataFrame, name: str, partition_by: list[str] | None = None
+) -> DataFrame:
     """Write ``frame`` once as Parquet under the shared folder and read it back.
 
     This cuts the lineage (a lost executor recomputes nothing before it) and,
     unlike an unpersisted RDD checkpoint, computes the frame only once. The
-    read-back frame also gives the adaptive planner exact sizes.
+    read-back frame also gives the adaptive planner exact sizes. With
+    ``partition_by``, later filters on those columns read only their folders.
     """
     path = f"{shared_root(spark)}/chanlake/stage-{uuid.uuid4().hex[:12]}-{name}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    writer = frame.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
 def dataset_exists(spark: SparkSession, path: str, schema: StructType) -> bool:
