@@ -538,3 +538,11 @@ def harvest_summary(kept: dict[str, DataFrame], quarantine: DataFrame) -> DataFr
         F.coalesce("appended", F.lit(0)).cast("bigint").alias("appended"),
         F.coalesce("quarantined", F.lit(0)).cast("bigint").alias("quarantined"),
     )
+
+
+def quarantine_reasons(quarantine: DataFrame) -> DataFrame:
+    """Quarantined records per harvest, dataset and reason: what a harvest set aside."""
+    return quarantine.groupBy("harvest_id", "dataset", "reason").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("channel_id").alias("channels"),
+    )

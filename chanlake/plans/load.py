@@ -342,3 +342,11 @@ def harvest_and_load(
             F.coalesce("comments", F.lit(0)).cast("bigint").alias("comments"),
         )
     )
+
+
+def violations_by_rule(violations: DataFrame) -> DataFrame:
+    """Violations of an ordered load per table and rule, with the channels they rejected."""
+    return violations.groupBy("table_name", "rule").agg(
+        F.count(F.lit(1)).alias("violations"),
+        F.count_distinct("harvest_id", "channel_id").alias("channels"),
+    )

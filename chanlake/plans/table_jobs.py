@@ -200,6 +200,11 @@ def harvest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.harvest(requests, responses)["quarantine"]
 
 
+def quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    requests, responses = _inputs(spark, tables_dir)
+    return extract.quarantine_reasons(extract.harvest(requests, responses)["quarantine"])
+
+
 def harvest_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_folder(spark, "harvest")
     requests = read_table(spark, tables_dir, "harvest_requests")
@@ -271,6 +276,12 @@ def load_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integrity.load_channels(lake, batch, wh)
 
 
+def load_violations_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake, batch, wh = _batch(spark, tables_dir)
+    _, violations = load.ordered_decisions(spark, lake["channels"], batch, wh)
+    return load.violations_by_rule(violations)
+
+
 def _seeded_warehouse(spark: SparkSession, tables_dir: str, name: str) -> str:
     root = f"{new_run_folder(spark, name)}/warehouse"
     wh_store.seed_warehouse(spark, read_warehouse_tables(spark, tables_dir), root)

@@ -286,3 +286,23 @@ def test_channel_without_playlists_or_unknown_id(spark):
     assert len(rows) == 1
     r = rows[0]
     assert (r.channel_name, r.playlist_id, r.playlist_name, r.subscription_count) == ("", "No Playlist Found", "", 0)
+
+
+def test_quarantine_reasons_count_every_record(spark):
+    landed = responses(
+        spark,
+        [
+            ("channels", "UC1", 0, {"items": [channel_item(subs="x")]}),
+            ("playlists", "UC1", 0, {"items": []}),
+            ("search", "UC1", 0, _page(["v1", "v2"])),
+            ("videos", "v1", 0, {"items": [video_item()]}),
+            ("commentThreads", "v1", 0, {"items": [thread("c1"), thread("c2")]}),
+        ],
+    )
+    quarantine = extract.harvest(requests(spark, "UC1", "UC2"), counted_responses(landed))["quarantine"]
+    reasons = extract.quarantine_reasons(quarantine).collect()
+    assert sum(r.records for r in reasons) == quarantine.count()
+    by_key = {(r.dataset, r.reason): r.records for r in reasons}
+    assert by_key[("comments", "parent")] == 2 and by_key[("videos", "parent")] == 1
+    # v2 has no landed response: its error row is quarantined with its own reason.
+    assert sum(n for (d, reason), n in by_key.items() if d == "videos" and reason != "parent") == 1

@@ -140,3 +140,15 @@ def test_publish_hides_unpublished_and_rerun_adds_nothing(spark, sf001, scratch)
     assert again.count() == 0
     final = {r.table_name: r.rows for r in wh_store.table_counts(wh_store.read_warehouse(spark, root)).collect()}
     assert final == after
+
+
+def test_violations_by_rule_add_up_to_decisions(spark, sf001):
+    lake = read_lake_tables(spark, sf001)
+    wh = read_warehouse_tables(spark, sf001)
+    decisions, violations = load.ordered_decisions(spark, lake["channels"], batch_tables(lake), wh)
+    per_rule = load.violations_by_rule(violations).collect()
+    assert sum(r.violations for r in per_rule) == sum(r.violations for r in decisions.collect())
+    rejected = {(r.harvest_id, r.channel_id) for r in decisions.collect() if not r.accepted}
+    units = {(r.harvest_id, r.channel_id) for r in decisions.collect()}
+    assert {(r.harvest_id, r.channel_id) for r in violations.collect()} & units <= rejected
+    assert all(r.channels >= 1 for r in per_rule)
