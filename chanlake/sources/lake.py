@@ -136,6 +136,23 @@ def replace_harvests(spark: SparkSession, records: dict[str, DataFrame], root: s
     ).coalesce(1).write.mode("append").parquet(_path(root, COMMITS))
 
 
+def clear_stale_partitions(
+    spark: SparkSession, dataset_path: str, schema: T.StructType, touched: list[str], present: list[str]
+) -> None:
+    """Empty the ``harvest_id`` partitions of touched harvests that no longer have rows.
+
+    Dynamic partition overwrite replaces only partitions that receive rows; a
+    harvest whose recomputed records for a dataset are now empty keeps its old
+    partition unless it is emptied here. ``touched`` is the small list of
+    harvests one run recomputed.
+    """
+    columns = T.StructType([f for f in schema.fields if f.name != "harvest_id"])
+    for harvest_id in sorted(set(touched) - set(present)):
+        folder = f"{dataset_path.rstrip('/')}/harvest_id={harvest_id}"
+        if dataset_exists(spark, folder, columns):
+            spark.createDataFrame([], columns).write.mode("overwrite").parquet(folder)
+
+
 def seed_lake(spark: SparkSession, lake: dict[str, DataFrame], root: str) -> None:
     """Copy existing lake datasets, as they are, into a lake root and commit them."""
     append_lake(spark, lake, root)

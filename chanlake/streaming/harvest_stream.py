@@ -22,8 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chanlake import schemas
 from chanlake.operators.extract import harvest_summary
-from chanlake.plans.harvest import run_harvest, write_quarantine
-from chanlake.sources.lake import replace_harvests
+from chanlake.plans.harvest import QUARANTINE, run_harvest, write_quarantine
+from chanlake.sources.lake import clear_stale_partitions, replace_harvests
 
 LANDED = "_landed"
 SUMMARY = "_summary"
@@ -44,6 +44,15 @@ def harvest_batch(spark: SparkSession, requests: DataFrame, batch: DataFrame, ba
     records = run_harvest(spark, reqs, responses)
     write_quarantine(records["quarantine"], lake_root)
     replace_harvests(spark, records, lake_root)
+    # A late response can leave a harvest with no rows in a dataset (typically
+    # its quarantine, once missing responses arrive); empty such partitions.
+    # The ids are this micro-batch's harvests: a short list.
+    touched_ids = [r.harvest_id for r in touched.collect()]
+    targets = {d: (f"{lake_root}/{d}", schemas.LAKE[d]) for d in ("channels", "videos", "comments")}
+    targets["quarantine"] = (f"{lake_root}/{QUARANTINE}", records["quarantine"].schema)
+    for name, (path, schema) in targets.items():
+        present = [r.harvest_id for r in records[name].select("harvest_id").distinct().collect()]
+        clear_stale_partitions(spark, path, schema, touched_ids, present)
     harvest_summary(records, records["quarantine"]).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("harvest_id").parquet(f"{lake_root}/{SUMMARY}")
