@@ -149,9 +149,15 @@ def _limit_rules(table: str, int32: bool) -> list[Column]:
     return rules
 
 
-def column_limit_rows(frame: DataFrame, table: str, int32: bool = False) -> DataFrame:
-    """One row per failed size rule of each row of one table, with its key."""
-    failed = F.array_compact(F.array(*_limit_rules(table, int32)))
+def column_limit_rows(frame: DataFrame, table: str, int32: bool = False, null_key: bool = False) -> DataFrame:
+    """One row per failed size rule of each row of one table, with its key.
+
+    With ``null_key``, a NULL key is reported in the same pass as rule ``null_key``.
+    """
+    rules = _limit_rules(table, int32)
+    if null_key:
+        rules.append(F.when(F.col(schemas.PRIMARY_KEY[table]).isNull(), F.lit("null_key")))
+    failed = F.array_compact(F.array(*rules))
     return frame.select(
         *[c for c in ("harvest_id", "channel_id") if c in frame.columns],
         F.lit(table).alias("table_name"),
@@ -233,11 +239,6 @@ def warehouse_integrity_report(wh: dict[str, DataFrame]) -> DataFrame:
     for t in TABLES:
         key = schemas.PRIMARY_KEY[t]
         rows = wh[t]
-        frames.append(
-            rows.filter(F.col(key).isNull()).select(
-                F.lit(t).alias("table_name"), F.lit(None).cast("string").alias("row_key"), F.lit("null_key").alias("rule")
-            )
-        )
         frames.append(
             rows.filter(F.col(key).isNotNull())
             .groupBy(key)
@@ -245,7 +246,8 @@ def warehouse_integrity_report(wh: dict[str, DataFrame]) -> DataFrame:
             .filter(F.col("_n") >= 2)
             .select(F.lit(t).alias("table_name"), F.col(key).alias("row_key"), F.lit("repeated_key").alias("rule"))
         )
-        frames.append(column_limit_rows(rows, t).select("table_name", "row_key", "rule"))
+        # NULL keys and overlong values are row-level rules: one pass per table.
+        frames.append(column_limit_rows(rows, t, null_key=True).select("table_name", "row_key", "rule"))
     for t, (fk, parent) in schemas.FOREIGN_KEY.items():
         parent_keys = wh[parent].select(F.col(schemas.PRIMARY_KEY[parent]).alias(fk))
         frames.append(

@@ -9,8 +9,6 @@ a channel harvested thousands of times never sends all its rows to one task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -137,43 +135,40 @@ def channel_counter_growth(lake_channels: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_rows(frame: DataFrame) -> DataFrame:
-    """Per harvest, rows that exactly copy an earlier row (NULLs equal NULLs)."""
-    return (
-        frame.groupBy(*frame.columns)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("harvest_id")
-        .agg(F.sum(F.col("_n") - 1).alias("repeated"))
+def _per_harvest(frame: DataFrame, *extra) -> DataFrame:
+    """Rows and exact-copy rows per harvest, in one pass over a dataset.
+
+    Identical rows (all columns equal, NULLs equal to NULLs) are first
+    counted together, combined map-side, so even a row copied millions of
+    times is one group; a group of ``n`` rows holds ``n - 1`` copies.
+    """
+    groups = frame.groupBy(*frame.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return groups.groupBy("harvest_id").agg(
+        F.sum("_n").alias("rows"), F.sum(F.col("_n") - 1).alias("repeated"), *extra
     )
 
 
 def lake_harvest_summary(lake: dict[str, DataFrame]) -> DataFrame:
     """Per harvest: when it ran, channels covered, rows and repeated rows per dataset."""
-    channels = lake["channels"].groupBy("harvest_id").agg(
+    channels = _per_harvest(
+        lake["channels"],
         F.min("harvested_at").alias("harvested_at"),
         F.count_distinct("channel_id").alias("channels"),
-        F.count(F.lit(1)).alias("channel_rows"),
-    )
-    videos = lake["videos"].groupBy("harvest_id").agg(F.count(F.lit(1)).alias("video_rows"))
-    comments = lake["comments"].groupBy("harvest_id").agg(F.count(F.lit(1)).alias("comment_rows"))
-    repeated = (
-        reduce(lambda a, b: a.unionByName(b), [_repeated_rows(lake[d]) for d in ("channels", "videos", "comments")])
-        .groupBy("harvest_id")
-        .agg(F.sum("repeated").alias("repeated_rows"))
-    )
-    out = (
-        channels.join(videos, "harvest_id", "full")
-        .join(comments, "harvest_id", "full")
-        .join(repeated, "harvest_id", "full")
-    )
+    ).withColumnsRenamed({"rows": "channel_rows", "repeated": "_rep_c"})
+    videos = _per_harvest(lake["videos"]).withColumnsRenamed({"rows": "video_rows", "repeated": "_rep_v"})
+    comments = _per_harvest(lake["comments"]).withColumnsRenamed({"rows": "comment_rows", "repeated": "_rep_m"})
+    out = channels.join(videos, "harvest_id", "full").join(comments, "harvest_id", "full")
+    zero = F.lit(0)
     return out.select(
         "harvest_id",
         "harvested_at",
-        F.coalesce("channels", F.lit(0)).cast("bigint").alias("channels"),
-        F.coalesce("channel_rows", F.lit(0)).cast("bigint").alias("channel_rows"),
-        F.coalesce("video_rows", F.lit(0)).cast("bigint").alias("video_rows"),
-        F.coalesce("comment_rows", F.lit(0)).cast("bigint").alias("comment_rows"),
-        F.coalesce("repeated_rows", F.lit(0)).cast("bigint").alias("repeated_rows"),
+        F.coalesce("channels", zero).cast("bigint").alias("channels"),
+        F.coalesce("channel_rows", zero).cast("bigint").alias("channel_rows"),
+        F.coalesce("video_rows", zero).cast("bigint").alias("video_rows"),
+        F.coalesce("comment_rows", zero).cast("bigint").alias("comment_rows"),
+        (F.coalesce("_rep_c", zero) + F.coalesce("_rep_v", zero) + F.coalesce("_rep_m", zero))
+        .cast("bigint")
+        .alias("repeated_rows"),
     )
 
 
