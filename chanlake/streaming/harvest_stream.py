@@ -1,8 +1,8 @@
 """Continuous harvest: landed responses stream in, the lake follows.
 
 Each micro-batch of newly landed responses is first kept, as it arrived, in
-``<lake>/_landed/batch=<id>`` (rewritten, not appended, if Spark replays the
-batch after a failure). The harvests the batch touched are then extracted
+``<lake>/_landed/batch=<id>/harvest_id=<harvest>`` (rewritten, not appended,
+if Spark replays the batch after a failure). The harvests the batch touched are then extracted
 again from everything landed for them, so a late response or a retry that
 replaces an earlier copy of a key changes the result exactly as it would in
 a one-off harvest. Their lake partitions, quarantine and summary are
@@ -35,24 +35,26 @@ def _landed(spark: SparkSession, lake_root: str) -> DataFrame:
 
 def harvest_batch(spark: SparkSession, requests: DataFrame, batch: DataFrame, batch_id: int, lake_root: str) -> None:
     """Land one micro-batch and re-harvest the harvests it touched."""
-    batch.select(*schemas.RESPONSES.fieldNames()).write.mode("overwrite").parquet(
+    batch.select(*schemas.RESPONSES.fieldNames()).write.mode("overwrite").partitionBy("harvest_id").parquet(
         f"{lake_root}/{LANDED}/batch={batch_id}"
     )
-    touched = batch.select("harvest_id").distinct()
-    responses = _landed(spark, lake_root).join(touched, "harvest_id", "left_semi")
-    reqs = requests.join(touched, "harvest_id", "left_semi")
-    records = run_harvest(spark, reqs, responses)
+    # The harvests this micro-batch touched: a short list, used as a literal
+    # filter so that only their landed files are read (partition pruning).
+    touched = [r.harvest_id for r in batch.select("harvest_id").distinct().collect()]
+    if not touched:
+        return
+    in_touched = F.col("harvest_id").isin(touched)
+    responses = _landed(spark, lake_root).filter(in_touched)
+    records = run_harvest(spark, requests.filter(in_touched), responses)
     write_quarantine(records["quarantine"], lake_root)
     replace_harvests(spark, records, lake_root)
     # A late response can leave a harvest with no rows in a dataset (typically
     # its quarantine, once missing responses arrive); empty such partitions.
-    # The ids are this micro-batch's harvests: a short list.
-    touched_ids = [r.harvest_id for r in touched.collect()]
     targets = {d: (f"{lake_root}/{d}", schemas.LAKE[d]) for d in ("channels", "videos", "comments")}
     targets["quarantine"] = (f"{lake_root}/{QUARANTINE}", records["quarantine"].schema)
     for name, (path, schema) in targets.items():
         present = [r.harvest_id for r in records[name].select("harvest_id").distinct().collect()]
-        clear_stale_partitions(spark, path, schema, touched_ids, present)
+        clear_stale_partitions(spark, path, schema, touched, present)
     harvest_summary(records, records["quarantine"]).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("harvest_id").parquet(f"{lake_root}/{SUMMARY}")
