@@ -14,11 +14,11 @@ WITH latest AS (
 ), parts AS (
   SELECT *, regexp_matches(raw, '^P([0-9]+W)?([0-9]+D)?(T([0-9]+H)?([0-9]+M)?([0-9]+(\.[0-9]+)?S)?)?$')
               AND raw NOT IN ('P', 'PT') AND NOT raw LIKE '%T' AS ok,
-         COALESCE(TRY_CAST(regexp_extract(raw, '([0-9]+)W', 1) AS HUGEINT), 0) AS w,
-         COALESCE(TRY_CAST(regexp_extract(raw, '([0-9]+)D', 1) AS HUGEINT), 0) AS d,
-         COALESCE(TRY_CAST(regexp_extract(raw, 'T.*?([0-9]+)H', 1) AS HUGEINT), 0) AS h,
-         COALESCE(TRY_CAST(regexp_extract(raw, 'T.*?([0-9]+)M', 1) AS HUGEINT), 0) AS m,
-         COALESCE(TRY_CAST(regexp_extract(raw, 'T.*?([0-9]+)(\.[0-9]+)?S', 1) AS HUGEINT), 0) AS s
+         CASE WHEN regexp_extract(raw, '([0-9]+)W', 1) = '' THEN 0 ELSE TRY_CAST(regexp_extract(raw, '([0-9]+)W', 1) AS HUGEINT) END AS w,
+         CASE WHEN regexp_extract(raw, '([0-9]+)D', 1) = '' THEN 0 ELSE TRY_CAST(regexp_extract(raw, '([0-9]+)D', 1) AS HUGEINT) END AS d,
+         CASE WHEN regexp_extract(raw, 'T.*?([0-9]+)H', 1) = '' THEN 0 ELSE TRY_CAST(regexp_extract(raw, 'T.*?([0-9]+)H', 1) AS HUGEINT) END AS h,
+         CASE WHEN regexp_extract(raw, 'T.*?([0-9]+)M', 1) = '' THEN 0 ELSE TRY_CAST(regexp_extract(raw, 'T.*?([0-9]+)M', 1) AS HUGEINT) END AS m,
+         CASE WHEN regexp_extract(raw, 'T.*?([0-9]+)(\.[0-9]+)?S', 1) = '' THEN 0 ELSE TRY_CAST(regexp_extract(raw, 'T.*?([0-9]+)(\.[0-9]+)?S', 1) AS HUGEINT) END AS s
   FROM raw
 ), secs AS (
   SELECT *, CASE WHEN ok THEN TRY_CAST(w * 604800 + d * 86400 + h * 3600 + m * 60 + s AS BIGINT) END AS v FROM parts
