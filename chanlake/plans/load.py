@@ -42,15 +42,38 @@ UNIT = ["harvest_id", "channel_id"]
 KEY = ["table_name", "row_key"]
 
 
-def harvest_order(lake_channels: DataFrame) -> DataFrame:
-    """``(harvest_id, load_order)``: 1-based rank by earliest ``harvested_at``, then id.
+def global_rank(frame: DataFrame, order: list, name: str) -> DataFrame:
+    """``frame`` with a 1-based rank column over a global order, computed without one task.
 
-    The ranking window runs over the per-harvest aggregate, one row per
-    harvest, which is small metadata even for a very large lake.
+    Rows are range-partitioned by the order and numbered within each
+    partition; each partition's offset is the number of rows in the
+    partitions before it. Only those per-partition counts (one number per
+    partition) reach the driver.
     """
+    spark = frame.sparkSession
+    keys = [c if not isinstance(c, str) else F.col(c) for c in order]
+    # Range bounds come from sampling, so the partitioned rows are stored once
+    # and both the counts and the numbering read that same copy.
+    ranged = materialize(
+        spark, frame.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()), "ranked"
+    )
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*keys)))
+    sizes = sorted((r["_part"], r["count"]) for r in ranged.groupBy("_part").count().collect())
+    offsets, running = [], 0
+    for part, count in sizes:
+        offsets.append((part, running))
+        running += count
+    offset_frame = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset long")
+    return local.join(F.broadcast(offset_frame), "_part").select(
+        *frame.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name)
+    )
+
+
+def harvest_order(lake_channels: DataFrame) -> DataFrame:
+    """``(harvest_id, load_order)``: 1-based rank by earliest ``harvested_at``, then id."""
     per_harvest = lake_channels.groupBy("harvest_id").agg(F.min("harvested_at").alias("_t"))
-    rank = F.row_number().over(Window.orderBy(F.col("_t").asc_nulls_last(), "harvest_id"))
-    return per_harvest.select("harvest_id", rank.cast("int").alias("load_order"))
+    ranked = global_rank(per_harvest, [F.col("_t").asc_nulls_last(), F.col("harvest_id")], "load_order")
+    return ranked.select("harvest_id", "load_order")
 
 
 def _static_violations(

@@ -152,3 +152,16 @@ def test_violations_by_rule_add_up_to_decisions(spark, sf001):
     units = {(r.harvest_id, r.channel_id) for r in decisions.collect()}
     assert {(r.harvest_id, r.channel_id) for r in violations.collect()} & units <= rejected
     assert all(r.channels >= 1 for r in per_rule)
+
+
+def test_global_rank_over_many_partitions(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    rng = random.Random(7)
+    rows = [(f"h{i:05d}", rng.randint(0, 300)) for i in range(2000)]
+    frame = spark.createDataFrame(rows, "harvest_id string, t int").repartition(12)
+    got = {r.harvest_id: r.rk for r in load.global_rank(frame, [F.col("t"), F.col("harvest_id")], "rk").collect()}
+    want = {h: i + 1 for i, (h, _) in enumerate(sorted(rows, key=lambda x: (x[1], x[0])))}
+    assert got == want
