@@ -25,11 +25,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def key_rows(batch: dict[str, DataFrame]) -> DataFrame:
-    """Every batch row as ``(harvest_id, table_name, row_key, channel_id)``."""
-    return batch_index(batch).select("harvest_id", "table_name", "row_key", "channel_id")
-
-
 def batch_index(batch: dict[str, DataFrame]) -> DataFrame:
     """Every batch row's key, owner and parent key, in one narrow frame.
 

@@ -167,19 +167,6 @@ def ask(wh: dict[str, DataFrame], title: str) -> DataFrame:
 # --- further views of the stored warehouse ---------------------------------
 
 
-def fold_name(name: str | None) -> str | None:
-    """A channel name with case and accents removed: names equal after this merge.
-
-    Unicode case folding, then canonical decomposition with combining marks
-    dropped. White space is kept.
-    """
-    if name is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", name.casefold())
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return unicodedata.normalize("NFD", stripped.casefold())
-
-
 def video_count_by_folded_name(wh: dict[str, DataFrame]) -> DataFrame:
     """Chain videos per channel name, with names differing only in case or accents merged.
 

@@ -13,7 +13,6 @@ its commit is rewritten, not doubled, when the job runs again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chanlake.operators.extract import (
     extract_channels,
@@ -78,7 +77,3 @@ def harvest_to_lake(
     summary = harvest_summary(records, records["quarantine"])
     return summary, records
 
-
-def new_harvest_ids(requests: DataFrame) -> DataFrame:
-    """Harvests of the requests, with the earliest request time of each."""
-    return requests.groupBy("harvest_id").agg(F.min("requested_at").alias("requested_at"))

@@ -306,3 +306,14 @@ def test_quarantine_reasons_count_every_record(spark):
     assert by_key[("comments", "parent")] == 2 and by_key[("videos", "parent")] == 1
     # v2 has no landed response: its error row is quarantined with its own reason.
     assert sum(n for (d, reason), n in by_key.items() if d == "videos" and reason != "parent") == 1
+
+
+def test_scan_landed_json_lines(spark, scratch):
+    from chanlake.sources.responses import scan_responses
+
+    # Made-up landed responses, written as JSON Lines the way a fetcher would land them.
+    landed = responses(spark, [("channels", "UC1", 0, {"items": []}), ("search", "UC1", 0, _page(["v1"]))])
+    landed.write.json(f"{scratch}/landed")
+    back = scan_responses(spark, f"{scratch}/landed", "json")
+    assert back.schema == schemas.RESPONSES
+    assert sorted(r.resource for r in back.collect()) == ["channels", "search"]
