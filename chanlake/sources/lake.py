@@ -136,6 +136,16 @@ def replace_harvests(spark: SparkSession, records: dict[str, DataFrame], root: s
     ).coalesce(1).write.mode("append").parquet(_path(root, COMMITS))
 
 
+# Characters Spark escapes as %XX in partition folder names (besides control characters).
+PATH_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def partition_folder(column: str, value: str) -> str:
+    """The folder name Spark gives a partition value, escaping as Spark does."""
+    escaped = "".join(f"%{ord(c):02X}" if c in PATH_ESCAPED or ord(c) < 0x20 else c for c in value)
+    return f"{column}={escaped}"
+
+
 def clear_stale_partitions(
     spark: SparkSession, dataset_path: str, schema: T.StructType, touched: list[str], present: list[str]
 ) -> None:
@@ -148,7 +158,7 @@ def clear_stale_partitions(
     """
     columns = T.StructType([f for f in schema.fields if f.name != "harvest_id"])
     for harvest_id in sorted(set(touched) - set(present)):
-        folder = f"{dataset_path.rstrip('/')}/harvest_id={harvest_id}"
+        folder = f"{dataset_path.rstrip('/')}/{partition_folder('harvest_id', harvest_id)}"
         if dataset_exists(spark, folder, columns):
             spark.createDataFrame([], columns).write.mode("overwrite").parquet(folder)
 

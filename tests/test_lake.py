@@ -69,3 +69,13 @@ def test_read_one_harvest(spark, sf0001, scratch):
     one = lake_store.read_lake(spark, root, some)
     assert {r.harvest_id for f in one.values() for r in f.select("harvest_id").distinct().collect()} == {some}
     assert one["channels"].schema == schemas.LAKE_CHANNELS
+
+
+def test_partition_folder_names_match_spark(spark, scratch):
+    import os
+
+    odd_ids = ["plain-1", "with:colon", "slash/inside", "per%cent", "eq=sign", "sp ace"]
+    frame = spark.createDataFrame([(h, 1) for h in odd_ids], "harvest_id string, n int")
+    frame.write.partitionBy("harvest_id").parquet(f"{scratch}/parts")
+    written = {d for d in os.listdir(f"{scratch}/parts") if d.startswith("harvest_id=")}
+    assert written == {lake_store.partition_folder("harvest_id", h) for h in odd_ids}
