@@ -23,11 +23,15 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, set up for this session."""
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_SETTING, None)
+    current = sc.getCheckpointDir()
+    if not root and current:
+        # Spark keeps checkpoints in a uniquely named folder under the root it was given.
+        root = current.rstrip("/").rsplit("/", 1)[0]
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_SETTING} must name a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="chanlake-")
-    if sc.getCheckpointDir() is None:
+    if current is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
