@@ -74,6 +74,7 @@ def test_read_one_harvest(spark, sf0001, scratch):
 def test_partition_folder_names_match_spark(spark, scratch):
     import os
 
+    # Made-up harvest ids with characters Spark escapes in folder names.
     odd_ids = ["plain-1", "with:colon", "slash/inside", "per%cent", "eq=sign", "sp ace"]
     frame = spark.createDataFrame([(h, 1) for h in odd_ids], "harvest_id string, n int")
     frame.write.partitionBy("harvest_id").parquet(f"{scratch}/parts")

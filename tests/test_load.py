@@ -159,6 +159,7 @@ def test_global_rank_over_many_partitions(spark):
 
     from pyspark.sql import functions as F
 
+    # Made-up harvests with many ties in time.
     rng = random.Random(7)
     rows = [(f"h{i:05d}", rng.randint(0, 300)) for i in range(2000)]
     frame = spark.createDataFrame(rows, "harvest_id string, t int").repartition(12)

@@ -13,6 +13,7 @@ from chanlake.operators import questions as q
 
 @pytest.fixture(scope="module")
 def wh(spark):
+    # A made-up warehouse: four channels (two namesakes) and five videos.
     channels = [
         ("A", "Alpha", 1, 3000000000, "", None),
         ("B", "Beta", 1, 500, "", None),

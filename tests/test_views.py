@@ -74,6 +74,7 @@ def test_folded_names_brute_force(spark, odd):
 
 
 def test_folding_merges_case_and_accents(spark):
+    # Made-up channel names that differ only in case, accents or spacing.
     made_up = ["Café Olé", "CAFE OLE", "café olé", "Cafe  Ole", "Straße", "STRASSE"]
     folded = {fold(n) for n in made_up}
     assert fold("Café Olé") == fold("CAFE OLE") == fold("café olé")
