@@ -20,7 +20,6 @@ from __future__ import annotations
 import heapq
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -34,7 +33,8 @@ from chanlake.sources.workspace import materialize
 
 LONG_LIST_SHARE = 2000
 LEAST_LONG_LIST = 20
-DRAWS = 3
+DRAWS = 2
+BROADCAST_PAIRS = 250_000
 BUFFERED_SHINGLES = 1 << 22
 SEARCHED_AT_ONCE = 256
 
@@ -165,21 +165,24 @@ def near_duplicate_groups(
     id_type = documents.schema[id_].dataType.simpleString()
     described = texts.mapInArrow(describe, f"doc_id {id_type}, node long, n_shingles long, short array<long>")
     rows = materialize(spark, described, "shingles")
-    nodes = rows.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("size"), F.first("short").alias("short"))
-    postings = materialize(spark, nodes.select("node", "first", "size", F.explode("short").alias("shingle")), "postings")
-    shared = postings.groupBy("shingle").count().filter("count > 1").select("shingle")
+    nodes = rows.filter("n_shingles > 0").groupBy("node")
+    nodes = nodes.agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("size"), F.first("short").alias("short"))
+    postings = materialize(spark, nodes.select("node", "first", "size", F.posexplode("short").alias("place", "shingle")), "postings")
+    shared = postings.groupBy("shingle").agg(F.count("*").alias("members")).filter("members > 1")
     lists = materialize(spark, postings.join(shared, "shingle"), "lists")
 
-    links, joined = [], None
+    joined = spark.createDataFrame([], "node long, root long")
+    tried = spark.createDataFrame([], "tried_a long, tried_b long")
     for draw in range(DRAWS + 1):
-        members = lists.withColumn("root", F.col("node"))
-        if joined is not None:
-            members = lists.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        left = lists if draw == 0 else lists.filter("members > 2")  # of two members, the only pair has been tried
+        members = left.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
         pairs = _drawn_pairs(members, draw) if draw < DRAWS else _open_pairs(members)
-        a, b = F.col("a.size"), F.col("b.size")
-        pairs = pairs.filter((a.cast("long") * percent <= b * 100) & (b * percent <= a * 100)).select("a", "b").distinct()
-        links.append(materialize(spark, _search_pairs(texts, pairs, words, percent), "links"))
-        joined = components(spark, reduce(DataFrame.unionByName, links))
+        pairs = _possible(pairs, percent).join(tried, (F.col("a.node") == F.col("tried_a")) & (F.col("b.node") == F.col("tried_b")), "left_anti")
+        pairs = materialize(spark, pairs, "pairs")
+        tried = tried.unionByName(pairs.select("a.node", "b.node").toDF("tried_a", "tried_b"))
+        links = materialize(spark, _search_pairs(texts, pairs, words, percent), "links")
+        if not links.isEmpty():
+            joined = components(spark, links.unionByName(joined.toDF("a", "b")))
     least = nodes.join(joined, "node", "left").groupBy(F.coalesce("root", "node").alias("root")).agg(F.min("first").alias("component_id"))
     named = nodes.join(joined, "node", "left").select("node", F.coalesce("root", "node").alias("root")).join(least, "root")
     return rows.join(named.select("node", "component_id"), "node", "left").select(
@@ -187,32 +190,46 @@ def near_duplicate_groups(
     )
 
 
-def _member() -> Column:
-    return F.struct("node", "first", "size")
+_MEMBER = ("node", "first", "size", "place")
 
 
 def _drawn_pairs(members: DataFrame, draw: int) -> DataFrame:
     """Each list's members with one of them, drawn by a hash, unless already connected."""
     lot = F.xxhash64("node", "shingle", F.lit(draw))
-    drawn = members.groupBy("shingle").agg(F.min(F.struct(lot.alias("lot"), "root", _member().alias("a"))).alias("drawn"))
+    drawn = members.groupBy("shingle").agg(F.min(F.struct(lot.alias("lot"), "root", F.struct(*_MEMBER).alias("a"))).alias("drawn"))
     pairs = members.join(drawn, "shingle").filter(F.col("root") != F.col("drawn.root"))
-    return pairs.select("drawn.a", _member().alias("b"))
+    return pairs.select("drawn.a", F.struct(*_MEMBER).alias("b"))
 
 
 def _open_pairs(members: DataFrame) -> DataFrame:
     """All pairs within lists whose members are not connected yet."""
     open_ = members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    left = members.join(open_.select("shingle"), "shingle").select("shingle", "root", _member().alias("a"))
+    left = members.join(open_.select("shingle"), "shingle").select("shingle", "root", F.struct(*_MEMBER).alias("a"))
     right = left.select("shingle", F.col("root").alias("other"), F.col("a").alias("b"))
     return left.join(right, "shingle").filter("root < other").select("a", "b")
 
 
+def _possible(pairs: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs that can still reach T, the node with the lesser number first.
+
+    In the first list that two nodes share, what follows in the shorter rest is
+    all that they can have in common.
+    """
+    a, b = F.col("a"), F.col("b")
+    rest = F.least(a["size"] - a["place"], b["size"] - b["place"])
+    pairs = pairs.filter(rest * (100 + percent) >= (a["size"] + b["size"]) * percent)
+    a, b = (F.struct(x["node"].alias("node"), x["first"].alias("first")) for x in (a, b))
+    return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
 def _search_pairs(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) among candidate pairs, by searching each query's candidates."""
     queries = pairs.select(F.col("a.node").alias("query"), "a").distinct()
     wanted = pairs.select(F.col("a.node").alias("query"), "b").unionByName(queries.withColumnRenamed("a", "b"))
     wanted = wanted.select("query", "b.node", F.col("b.first").alias("doc_id"))
-    rows = wanted.join(texts, wanted["doc_id"].eqNullSafe(texts["doc_id"])).select("query", "node", "text")
+    if pairs.count() <= BROADCAST_PAIRS:
+        wanted = F.broadcast(wanted)  # else the join shuffles all texts
+    rows = texts.alias("texts").join(wanted.alias("wanted"), F.col("wanted.doc_id").eqNullSafe(F.col("texts.doc_id"))).select("query", "node", "text")
     rows = rows.repartition("query").sortWithinPartitions("query", F.col("query") != F.col("node"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
