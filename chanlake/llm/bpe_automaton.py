@@ -42,9 +42,9 @@ def _byte_symbols() -> dict[int, str]:
 
 
 class MergeAutomaton:
-    """The automaton of a vocabulary (label to id) and its merges in order of rank."""
+    """The automaton of a vocabulary (label to id) and its merges in order of rank; ``end`` closes a word's last label."""
 
-    def __init__(self, vocabulary: dict[str, int], merges: Sequence[Sequence[str]]) -> None:
+    def __init__(self, vocabulary: dict[str, int], merges: Sequence[Sequence[str]], end: str) -> None:
         self.parts: dict[int, tuple[int, int]] = {}
         self.rank = dict.fromkeys(vocabulary.values(), -1)
         self.cut: dict[tuple[int, int], int] = {}
@@ -52,7 +52,10 @@ class MergeAutomaton:
             pair, merged = (vocabulary[u], vocabulary[v]), vocabulary[u + v]
             self.parts[merged], self.rank[merged], self.cut[pair] = pair, rank, rank
         self.arcs = vocabulary
-        self.longest = max(map(len, vocabulary), default=0)
+        self.longest: dict[str, int] = {}  # by their first two symbols, how long labels get
+        for label in vocabulary:
+            symbols = label.removesuffix(end) or label
+            self.longest[symbols[:2]] = max(len(symbols), self.longest.get(symbols[:2], 1))
         self.transitions = Memo(self._leaves, 2_000_000)
 
     def _leaves(self, key: tuple[int, int]) -> bool:
@@ -75,20 +78,21 @@ class MergeAutomaton:
 
     def path(self, symbols: str, end: str) -> list[int]:
         """The labels' ids along a word's only path; ``end`` marks its last symbol."""
-        last, came, n = [-1], [0], len(symbols)
-        for i in range(1, n + 1):
-            tail = end if i == n else ""
-            for j in range(max(0, i - self.longest), i):
-                arc = self.arcs.get(symbols[j:i] + tail)
-                if arc is not None and (j == 0 or self.transitions[last[j], arc]):
-                    last.append(arc)
-                    came.append(j)
+        taken, starts, dead = [], [], set()
+        at, n = 0, len(symbols)
+        size = self.longest.get(symbols[:2], 1)
+        while at < n:
+            for stop in range(min(at + size, n), at, -1):
+                arc = self.arcs.get(symbols[at:stop] + end if stop == n else symbols[at:stop])
+                if arc is not None and (not taken or self.transitions[taken[-1], arc]) and (stop, arc) not in dead:
+                    taken.append(arc)
+                    starts.append(at)
+                    at, size = stop, self.longest.get(symbols[stop : stop + 2], 1)
                     break
-        ids = []
-        while n:
-            ids.append(last[n])
-            n = came[n]
-        return ids[::-1]
+            else:  # no arc leads on from here: take a shorter one before
+                dead.add((at, taken.pop()))
+                size, at = at - starts[-1] - 1, starts.pop()
+        return taken
 
 
 class WordCodec:
@@ -100,12 +104,12 @@ class WordCodec:
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         ordinary = {label: i for label, i in model["vocab"].items() if label not in self.special}
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.automaton = MergeAutomaton(ordinary, merges)
+        self.automaton = MergeAutomaton(ordinary, merges, self.end)
         labels = {i: label for label, i in (ordinary | self.special).items()}
         self.labels = np.array([labels.get(i, "") for i in range(max(labels) + 1)], object)
         self.symbols = _byte_symbols()
         self.split = Splitter(PATTERN, QUICK_PATTERN)
-        self.words = Memo(self._encode_word)
+        self.words = Memo(self._encode_word, 600_000)
 
     def _encode_word(self, word: str) -> bytes:
         symbols = "".join([self.symbols[b] for b in word.encode("utf-8", "replace")])
