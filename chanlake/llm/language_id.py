@@ -58,7 +58,7 @@ def subwords(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarr
         for k in range(size):
             key = (key ^ points[at + k]) * _MULTIPLIERS[k]
             key ^= key >> np.uint32(15)
-        yield key >> np.uint32(32 - TABLE_BITS), np.searchsorted(row_ends, at + 1, "right")
+        yield key >> np.uint32(32 - TABLE_BITS), np.searchsorted(row_ends, at, "right")
 
 
 def _slot_counts(texts: pd.Series) -> pd.Series:
@@ -160,10 +160,19 @@ def fit_language_model(
 
 
 def _temperature(scores: np.ndarray, held_back: list) -> float:
-    """The divisor of the logits under which the held-back labels are most likely."""
+    """The divisor of the logits under which the held-back labels are most likely.
+
+    One more wrong answer than was seen is assumed, so that a faultless sample
+    does not make the model certain.
+    """
     if not held_back:
         return 1.0
     logits = np.array([scores[:, slots] @ (n / n.sum()) for _, slots, n in held_back])
     labels = [y for y, _, _ in held_back]
-    loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(labels)), labels] + 1e-12).mean()
+    doubt = 1 / (len(labels) + 2)
+
+    def loss(t: float) -> float:
+        p = np.log(_softmax(logits / t) + 1e-12)
+        return -float((1 - doubt) * p[np.arange(len(labels)), labels].mean() + doubt * p.mean())
+
     return float(min(np.geomspace(0.1, 10, 41), key=loss))
