@@ -13,17 +13,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Only ASCII digits, leading zeros allowed.
-COUNTER_PATTERN = r"^[0-9]+$"
+COUNTER_PATTERN = r"^[0-9]+\z"
 
 # Exactly YYYY-MM-DDTHH:MM:SSZ in ASCII digits: no fraction, no offset.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 # ISO-8601 durations in weeks, days, hours, minutes and seconds. Months and
 # years have no fixed length and are rejected. At least one component must be
 # present, T must be followed by one, and only seconds may carry a fraction.
 DURATION_PATTERN = (
     r"^P(?=[0-9]|T[0-9])(?:([0-9]+)W)?(?:([0-9]+)D)?"
-    r"(?:T(?=[0-9])(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)(?:\.[0-9]+)?S)?)?$"
+    r"(?:T(?=[0-9])(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)(?:\.[0-9]+)?S)?)?\z"
 )
 # Seconds per week, day, hour, minute and second, in the pattern's group order.
 DURATION_WEIGHTS = (604800, 86400, 3600, 60, 1)

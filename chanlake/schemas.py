@@ -21,9 +21,6 @@ def struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
-# Name of the column that keeps a body Spark could not parse.
-CORRUPT = "_corrupt_body"
-
 # --- inputs -----------------------------------------------------------------
 
 REQUESTS = struct(("harvest_id", S), ("channel_id", S), ("requested_at", TS))
@@ -56,19 +53,16 @@ CHANNELS_BODY = struct(
         ),
     ),
     ("nextPageToken", S),
-    (CORRUPT, S),
 )
 
 PLAYLISTS_BODY = struct(
     ("items", T.ArrayType(struct(("id", S), ("snippet", struct(("title", S), ("channelId", S)))))),
     ("nextPageToken", S),
-    (CORRUPT, S),
 )
 
 SEARCH_BODY = struct(
     ("items", T.ArrayType(struct(("id", struct(("videoId", S)))))),
     ("nextPageToken", S),
-    (CORRUPT, S),
 )
 
 VIDEOS_BODY = struct(
@@ -104,7 +98,6 @@ VIDEOS_BODY = struct(
         ),
     ),
     ("nextPageToken", S),
-    (CORRUPT, S),
 )
 
 COMMENT_THREADS_BODY = struct(
@@ -139,7 +132,6 @@ COMMENT_THREADS_BODY = struct(
         ),
     ),
     ("nextPageToken", S),
-    (CORRUPT, S),
 )
 
 BODY_SCHEMAS = {

@@ -46,9 +46,15 @@ def counted_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def is_malformed(body: Column, doc: Column) -> Column:
-    """True when the body is not a JSON object Spark could read."""
-    return doc[schemas.CORRUPT].isNotNull() | ~F.coalesce(body.rlike(r"^\s*\{"), F.lit(False))
+def is_malformed(body: Column) -> Column:
+    """True when the body is anything but one whole JSON object.
+
+    Wrapped in brackets it must be a list of one, so text after the object is
+    caught. Fields of an unexpected type do not matter here.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    one = F.try_variant_get(listed, "$[0]", "variant").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return ~F.coalesce(body.rlike(r"^\s*\{") & one, F.lit(False))
 
 
 def parse_bodies(counted: DataFrame, resource: str) -> DataFrame:
@@ -60,13 +66,9 @@ def parse_bodies(counted: DataFrame, resource: str) -> DataFrame:
     schema = schemas.BODY_SCHEMAS[resource]
     parsed = counted.filter(F.col("resource") == resource).withColumn(
         "doc",
-        F.from_json(
-            "body",
-            schema,
-            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT},
-        ),
+        F.from_json("body", schema),
     )
-    malformed = is_malformed(F.col("body"), F.col("doc"))
+    malformed = is_malformed(F.col("body"))
     return parsed.select(
         *[c for c in parsed.columns if c not in ("body", "doc")],
         malformed.alias("malformed"),
@@ -82,14 +84,13 @@ def read_responses(responses: DataFrame) -> DataFrame:
     matching branch.
     """
     counted = counted_responses(responses)
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
     docs = counted.select(
         *KEY,
         "fetched_at",
         "copies",
-        "body",
+        is_malformed(F.col("body")).alias("_malformed"),
         *[
-            F.when(F.col("resource") == r, F.from_json("body", schemas.BODY_SCHEMAS[r], options)).alias(f"_doc_{r}")
+            F.when(F.col("resource") == r, F.from_json("body", schemas.BODY_SCHEMAS[r])).alias(f"_doc_{r}")
             for r in schemas.RESOURCES
         ],
     )
@@ -99,7 +100,7 @@ def read_responses(responses: DataFrame) -> DataFrame:
     for r in schemas.RESOURCES:
         doc = F.col(f"_doc_{r}")
         mine = F.col("resource") == r
-        bad = is_malformed(F.col("body"), doc)
+        bad = F.col("_malformed")
         malformed = F.when(mine, bad).otherwise(malformed)
         size = F.when(mine & ~bad & doc["items"].isNotNull(), F.size(doc["items"])).otherwise(size)
         token = F.when(mine & ~bad, doc["nextPageToken"]).otherwise(token)

@@ -104,6 +104,13 @@ def test_counted_copy_is_latest_then_greatest(spark):
     assert rows[("search", "UC1")].item_count is None and rows[("search", "UC1")].next_page_token == "t"
 
 
+def test_only_one_whole_json_object_is_well_formed(spark):
+    # Made-up bodies, most of them damaged on purpose.
+    bodies = {"ok": '{"items": []}', "tail": '{"items": []} xyz', "quotes": "{'items': []}", "two": "{}, {}", "typed": '{"items": [], "nextPageToken": {"a": 1}}'}
+    rows = read_responses(responses(spark, [("videos", k, 0, b) for k, b in bodies.items()])).collect()
+    assert {r.request_id for r in rows if not r.malformed} == {"ok", "typed"}
+
+
 def test_extract_channels_defaults_and_errors(spark):
     landed = responses(
         spark,

@@ -25,7 +25,7 @@ def test_counter_valid(spark, raw, expected):
     assert row.v == expected and row.e is None
 
 
-@pytest.mark.parametrize("raw", ["1.5", "0x10", "", " 12", "12 ", "1.2e6", "-1", "9223372036854775808", "١٢"])
+@pytest.mark.parametrize("raw", ["1.5", "0x10", "", " 12", "12 ", "12\n", "1.2e6", "-1", "9223372036854775808", "١٢"])
 @pytest.mark.parametrize("required", [True, False])
 def test_counter_malformed(spark, raw, required):
     row = _one(spark, raw, lambda c: parse_counter(c, "likeCount", required))
@@ -92,3 +92,9 @@ def test_duration_valid(spark, raw, secs):
 def test_duration_rejected(spark, raw):
     row = _one(spark, raw, lambda c: parse_duration(c, "duration"))
     assert row.v is None and row.e
+
+
+def test_trailing_line_break_is_an_error(spark):
+    for parser, raw in ((parse_timestamp, "2020-01-02T03:04:05Z\n"), (parse_duration, "PT15S\n")):
+        row = _one(spark, raw, lambda c, parser=parser: parser(c, "field"))
+        assert row.v is None and row.e
