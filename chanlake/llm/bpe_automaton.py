@@ -109,7 +109,7 @@ class WordCodec:
         self.labels = np.array([labels.get(i, "") for i in range(max(labels) + 1)], object)
         self.symbols = _byte_symbols()
         self.split = Splitter(PATTERN, QUICK_PATTERN)
-        self.words = Memo(self._encode_word, 600_000)
+        self.words = Memo(self._encode_word, 300_000)
 
     def _encode_word(self, word: str) -> bytes:
         symbols = "".join([self.symbols[b] for b in word.encode("utf-8", "replace")])

@@ -35,7 +35,7 @@ LONG_LIST_SHARE = 2000
 LEAST_LONG_LIST = 20
 DRAWS = 2
 BROADCAST_PAIRS = 250_000
-BUFFERED_SHINGLES = 1 << 22
+BUFFERED_SHINGLES = 1 << 21
 SEARCHED_AT_ONCE = 256
 
 

@@ -14,7 +14,7 @@ import regex
 class Memo(dict):
     """Remembers computed values by key; starts afresh at ``limit`` entries."""
 
-    def __init__(self, compute: Callable, limit: int = 300_000) -> None:
+    def __init__(self, compute: Callable, limit: int = 150_000) -> None:
         super().__init__()
         self.compute, self.limit = compute, limit
 

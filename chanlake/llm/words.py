@@ -9,7 +9,7 @@ import numpy as np
 
 WORD, GAP, SENTENCE_END = 0, 1, 2
 BLOCK_BYTES = 1 << 20
-CHUNK_CHARS = 1 << 22
+CHUNK_CHARS = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15
 _WHITE_SPACE = b" \t\n\v\f\r"
