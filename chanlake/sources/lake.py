@@ -81,14 +81,17 @@ def read_lake(
 def append_lake(spark: SparkSession, records: dict[str, DataFrame], root: str) -> DataFrame:
     """Append a harvest's channel, video and comment records to the lake.
 
-    Existing rows, repeated harvests and exact copies are all kept. Harvests
-    already committed are skipped, so a rerun adds nothing twice; partitions
+    Existing rows, repeated harvests and exact copies are all kept. Of harvests
+    already committed, only channels that they lack are added, so a rerun adds
+    nothing twice and channels that come later are kept; partitions
     left by an interrupted attempt are replaced. An empty record set adds no
     rows and no empty harvest. The records are read twice (to write and to
     commit), so pass materialised frames. Returns the committed harvests.
     """
     create_lake(spark, root)
-    done = committed_harvests(spark, root).select("harvest_id")
+    done = committed_harvests(spark, root).select("harvest_id").distinct()
+    if not done.isEmpty():
+        _append_late_channels(spark, records, root, done)
     fresh = {
         d: records[d].select(*schemas.LAKE[d].fieldNames()).join(done, "harvest_id", "left_anti")
         for d in DATASETS
@@ -111,6 +114,22 @@ def append_lake(spark: SparkSession, records: dict[str, DataFrame], root: str) -
     return committed_harvests(spark, root)
 
 
+def _append_late_channels(
+    spark: SparkSession, records: dict[str, DataFrame], root: str, done: DataFrame
+) -> None:
+    """Add to committed harvests the records of channels that they do not hold yet.
+
+    Channel records go last: until one is stored, a rerun completes its channel,
+    leaving out the datasets that already have it.
+    """
+    pair = ["harvest_id", "channel_id"]
+    stored = {d: _scan(spark, root, d).select(*pair).distinct() for d in DATASETS}
+    for dataset in sorted(DATASETS, key=lambda d: d == "channels"):
+        late = records[dataset].select(*schemas.LAKE[dataset].fieldNames()).join(done, "harvest_id", "left_semi")
+        late = late.join(stored["channels"], pair, "left_anti").join(stored[dataset], pair, "left_anti")
+        late.write.mode("append").partitionBy("harvest_id").parquet(_path(root, dataset))
+
+
 def replace_harvests(spark: SparkSession, records: dict[str, DataFrame], root: str) -> None:
     """Replace the lake partitions of the harvests in ``records`` and commit new ones.
 

@@ -39,6 +39,19 @@ def test_append_keeps_copies_and_rerun_adds_nothing(spark, sf0001, scratch):
     assert all(after[(d, h + "-again")] == n for (d, h), n in first.items())
 
 
+def test_late_channel_of_a_known_harvest_is_kept(spark, sf0001, scratch):
+    root = f"{scratch}/lake"
+    lake = read_lake_tables(spark, sf0001)
+    harvest = lake["channels"].groupBy("harvest_id").agg(F.max("channel_id").alias("last")).filter("harvest_id is not null")
+    early = {d: f.join(harvest, "harvest_id").filter("channel_id < last").select(*f.columns) for d, f in lake.items()}
+    everything = {d: f.join(harvest, "harvest_id", "left_semi").select(*f.columns) for d, f in lake.items()}
+    lake_store.append_lake(spark, early, root)
+    for _ in range(2):  # the second time adds nothing
+        lake_store.append_lake(spark, everything, root)
+        stored = lake_store.read_lake(spark, root)
+        assert {d: f.count() for d, f in stored.items()} == {d: f.count() for d, f in everything.items()}
+
+
 def test_empty_append_adds_no_harvest(spark, scratch):
     root = f"{scratch}/lake"
     empty = {d: spark.createDataFrame([], schemas.LAKE[d]) for d in schemas.LAKE}
