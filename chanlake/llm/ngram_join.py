@@ -8,9 +8,13 @@ occur in at least T of the inverted lists of the text's shingles.
 * A partner must occur in one of the shortest n - T + 1 lists, so only these are
   built across the cluster. Which lists are long is known from a count over all
   texts; that order affects the work, never the result.
-* Members of a list are first searched from one member drawn at random, which
-  joins large groups of copies without trying their pairs. Then only members
-  that are not yet connected are tried with each other.
+* Members of a list are first searched from one member, the least edited one and
+  then one drawn at random, which joins large groups of copies without trying
+  their pairs. Then only members that are not yet connected are tried with each
+  other.
+* Each set has a sketch of ``SKETCH_BITS`` bits, which tell whether an odd number
+  of its shingles fall on them. Two sketches differ in no more bits than the sets
+  differ in shingles, so pairs with too many are left out without being searched.
 * For each query the remaining count runs by DivideSkip over its candidates: the
   short lists are merged with a heap, the long ones probed by binary search.
 """
@@ -37,6 +41,7 @@ DRAWS = 2
 BROADCAST_PAIRS = 250_000
 BUFFERED_SHINGLES = 1 << 21
 SEARCHED_AT_ONCE = 256
+SKETCH_BITS = 512
 
 
 def shingle_sets(texts: Sequence[str | None], words: int) -> list[np.ndarray]:
@@ -103,6 +108,12 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles.view(np.uint64)).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def parity_sketch(shingles: np.ndarray) -> list[int]:
+    """``SKETCH_BITS`` bits as 64-bit numbers: the parity of the shingles that fall on each."""
+    slots = (shingles.view(np.uint64) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(slots, minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64).tolist()
+
+
 def _long_lists(documents: DataFrame, words: int) -> dict[int, int]:
     """Shingles of more than one text in ``LONG_LIST_SHARE``, and in about how many.
 
@@ -148,7 +159,7 @@ def near_duplicate_groups(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, prefixes = [], [], []
+            ids, sizes, sketches, prefixes = [], [], [], []
             for shingles in _sets_of(batch, words):
                 late = np.zeros(len(shingles), np.int64)
                 if len(known):
@@ -158,16 +169,20 @@ def near_duplicate_groups(
                 short = n + percent * -n // 100 + 1  # a partner shares percent % of n at least
                 ids.append(_set_id(shingles))
                 sizes.append(n)
+                sketches.append(parity_sketch(shingles))
                 prefixes.append(shingles[np.lexsort((shingles, late))[:short]])
-            columns = [batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "n_shingles", "short"])
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (sketches, prefixes)]
+            columns = [batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), *lists]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "n_shingles", "sketch", "short"])
 
     id_type = documents.schema[id_].dataType.simpleString()
-    described = texts.mapInArrow(describe, f"doc_id {id_type}, node long, n_shingles long, short array<long>")
+    described = texts.mapInArrow(describe, f"doc_id {id_type}, node long, n_shingles long, sketch array<long>, short array<long>")
     rows = materialize(spark, described, "shingles")
-    nodes = rows.filter("n_shingles > 0").groupBy("node")
-    nodes = nodes.agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("size"), F.first("short").alias("short"))
-    postings = materialize(spark, nodes.select("node", "first", "size", F.posexplode("short").alias("place", "shingle")), "postings")
+    sets = rows.filter("n_shingles > 0").groupBy("node")
+    nodes = sets.agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    nodes = materialize(spark, nodes, "nodes")
+    postings = sets.agg(F.first("short").alias("short")).select("node", F.posexplode("short").alias("place", "shingle"))
+    postings = materialize(spark, postings, "postings")
     shared = postings.groupBy("shingle").agg(F.count("*").alias("members")).filter("members > 1")
     lists = materialize(spark, postings.join(shared, "shingle"), "lists")
 
@@ -175,7 +190,8 @@ def near_duplicate_groups(
     tried = spark.createDataFrame([], "tried_a long, tried_b long")
     for draw in range(DRAWS + 1):
         left = lists if draw == 0 else lists.filter("members > 2")  # of two members, the only pair has been tried
-        members = left.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        state = nodes.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        members = left.join(state, "node")
         pairs = _drawn_pairs(members, draw) if draw < DRAWS else _open_pairs(members)
         pairs = _possible(pairs, percent).join(tried, (F.col("a.node") == F.col("tried_a")) & (F.col("b.node") == F.col("tried_b")), "left_anti")
         pairs = materialize(spark, pairs, "pairs")
@@ -190,13 +206,17 @@ def near_duplicate_groups(
     )
 
 
-_MEMBER = ("node", "first", "size", "place")
+_MEMBER = ("node", "first", "size", "place", "sketch")
 
 
 def _drawn_pairs(members: DataFrame, draw: int) -> DataFrame:
-    """Each list's members with one of them, drawn by a hash, unless already connected."""
-    lot = F.xxhash64("node", "shingle", F.lit(draw))
-    drawn = members.groupBy("shingle").agg(F.min(F.struct(lot.alias("lot"), "root", F.struct(*_MEMBER).alias("a"))).alias("drawn"))
+    """Each list's members with one of them, unless already connected.
+
+    First it is a member with the fewest rare shingles, which most copies
+    resemble more than they do each other; then any, drawn by a hash.
+    """
+    lot = F.struct(F.col("place") if draw == 0 else F.lit(0), F.xxhash64("node", "shingle", F.lit(draw)))
+    drawn = members.groupBy("shingle").agg(F.min_by(F.struct("root", F.struct(*_MEMBER).alias("a")), lot).alias("drawn"))
     pairs = members.join(drawn, "shingle").filter(F.col("root") != F.col("drawn.root"))
     return pairs.select("drawn.a", F.struct(*_MEMBER).alias("b"))
 
@@ -213,11 +233,14 @@ def _possible(pairs: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs that can still reach T, the node with the lesser number first.
 
     In the first list that two nodes share, what follows in the shorter rest is
-    all that they can have in common.
+    all that they can have in common. Linked sets of x and y shingles differ in
+    at most x + y - 2 T, and their sketches in no more bits.
     """
     a, b = F.col("a"), F.col("b")
     rest = F.least(a["size"] - a["place"], b["size"] - b["place"])
-    pairs = pairs.filter(rest * (100 + percent) >= (a["size"] + b["size"]) * percent)
+    both = a["size"] + b["size"]
+    differing = sum(F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(SKETCH_BITS // 64))
+    pairs = pairs.filter((rest * (100 + percent) >= both * percent) & (differing * (100 + percent) <= both * (100 - percent)))
     a, b = (F.struct(x["node"].alias("node"), x["first"].alias("first")) for x in (a, b))
     return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
