@@ -40,7 +40,7 @@ LEAST_LONG_LIST = 20
 DRAWS = 2
 BROADCAST_PAIRS = 250_000
 BUFFERED_SHINGLES = 1 << 21
-SEARCHED_AT_ONCE = 256
+SEARCHED_AT_ONCE = 64
 SKETCH_BITS = 512
 
 
@@ -246,14 +246,20 @@ def _possible(pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def _search_pairs(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) among candidate pairs, by searching each query's candidates."""
-    queries = pairs.select(F.col("a.node").alias("query"), "a").distinct()
-    wanted = pairs.select(F.col("a.node").alias("query"), "b").unionByName(queries.withColumnRenamed("a", "b"))
-    wanted = wanted.select("query", "b.node", F.col("b.first").alias("doc_id"))
+    """Links (a, b) among candidate pairs, by searching each query's candidates.
+
+    A query with many candidates is searched in blocks that any task can take.
+    """
+    pairs = pairs.withColumn("query", F.col("a.node"))
+    blocks = pairs.groupBy("query").agg(F.ceil(F.count("*") / SEARCHED_AT_ONCE).alias("blocks")).filter("blocks > 1")
+    block = F.pmod(F.xxhash64("b.node"), F.coalesce("blocks", F.lit(1)))
+    candidates = pairs.join(blocks, "query", "left").withColumn("block", block)
+    wanted = candidates.select("query", "block", "b").unionByName(candidates.select("query", "block", F.col("a").alias("b")).distinct())
+    wanted = wanted.select("query", "block", "b.node", F.col("b.first").alias("doc_id"))
     if pairs.count() <= BROADCAST_PAIRS:
         wanted = F.broadcast(wanted)  # else the join shuffles all texts
-    rows = texts.alias("texts").join(wanted.alias("wanted"), F.col("wanted.doc_id").eqNullSafe(F.col("texts.doc_id"))).select("query", "node", "text")
-    rows = rows.repartition("query").sortWithinPartitions("query", F.col("query") != F.col("node"))
+    rows = texts.alias("texts").join(wanted.alias("wanted"), F.col("wanted.doc_id").eqNullSafe(F.col("texts.doc_id"))).select("query", "block", "node", "text")
+    rows = rows.repartition("query", "block").sortWithinPartitions("query", "block", F.col("query") != F.col("node"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query, own, nodes, sets = None, None, [], []
