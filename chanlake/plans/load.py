@@ -277,12 +277,10 @@ def _final_violations(
 
 
 def accepted_rows(batch: dict[str, DataFrame], decisions: DataFrame) -> dict[str, DataFrame]:
-    """Rows of accepted channels, tagged with their harvest as ``load_id``, helpers dropped."""
+    """Rows of accepted channels, helpers dropped."""
     accepted = decisions.filter(F.col("accepted")).select(*UNIT)
     return {
-        t: batch[t]
-        .join(accepted, UNIT, "left_semi")
-        .select(*schemas.WAREHOUSE[t].fieldNames(), F.col("harvest_id").alias("load_id"))
+        t: batch[t].join(accepted, UNIT, "left_semi").select(*schemas.WAREHOUSE[t].fieldNames())
         for t in schemas.WAREHOUSE
     }
 
@@ -294,24 +292,29 @@ def load_lake_to_warehouse(
 
     Creates the tables if missing, writes every violation with its rule,
     appends accepted rows of all four tables and publishes each harvest as
-    one load (its id is the harvest id). Harvests already published are
-    skipped, so a rerun after a stop adds nothing twice. Returns the
-    decisions.
+    one load (its id is the harvest id). Channels of a harvest that a published
+    load has decided are not decided again, so a rerun adds nothing twice, and
+    channels that reach a harvest later are loaded. Returns the decision of every
+    channel of every harvest in ``lake``, with its order in the load that took it.
     """
     wh_store.create_warehouse(spark, warehouse_root)
-    published = wh_store.published_loads(spark, warehouse_root).select(F.col("load_id").alias("harvest_id"))
-    fresh = {d: lake[d].join(published, "harvest_id", "left_anti") for d in lake}
+    decided = wh_store.read_decisions(spark, warehouse_root).select(*UNIT)
+    fresh = {d: _matching(lake[d], decided, "left_anti") for d in lake}
     batch = batch_tables(fresh)
     wh = wh_store.read_warehouse(spark, warehouse_root)
     decisions, violations = ordered_decisions(spark, fresh["channels"], batch, wh)
-    wh_store.write_load_partitions(
-        accepted_rows(batch, decisions),
-        warehouse_root,
-        violations.withColumn("load_id", F.col("harvest_id")),
-    )
+    decisions = materialize(spark, decisions, "decisions")
+    attempt = wh_store.write_attempt(accepted_rows(batch, decisions), warehouse_root, violations, decisions)
     loads = decisions.select(F.col("harvest_id").alias("load_id"), "load_order").distinct()
-    wh_store.publish_loads(loads, warehouse_root)
-    return decisions
+    wh_store.publish_loads(loads, warehouse_root, attempt)
+    return _matching(wh_store.read_decisions(spark, warehouse_root), lake["channels"].select(*UNIT), "left_semi")
+
+
+def _matching(frame: DataFrame, units: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on harvest and channel, in which NULL equals NULL."""
+    units = units.distinct().toDF("_harvest", "_channel")
+    same = frame["harvest_id"].eqNullSafe(units["_harvest"]) & frame["channel_id"].eqNullSafe(units["_channel"])
+    return frame.join(units, same, how)
 
 
 def harvest_and_load(

@@ -5,7 +5,7 @@ Layout under a lake root::
     channels/harvest_id=<id>/part-*.parquet
     videos/harvest_id=<id>/part-*.parquet
     comments/harvest_id=<id>/part-*.parquet
-    _harvests/part-*.parquet        one row per committed harvest
+    _harvests/part-*.parquet        one row each time a harvest is committed or gains records
 
 A harvest's partitions are written first and its row in ``_harvests`` last.
 Readers see committed harvests only, so a harvest interrupted half-way is
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chanlake import schemas
-from chanlake.sources.workspace import dataset_exists
+from chanlake.sources.workspace import dataset_exists, materialize
 
 DATASETS = list(schemas.LAKE)
 COMMITS = "_harvests"
@@ -108,9 +108,7 @@ def append_lake(spark: SparkSession, records: dict[str, DataFrame], root: str) -
         lambda a, b: a.unionByName(b), [fresh[d].select("harvest_id") for d in DATASETS]
     ).distinct()
     # Partitions of all new harvests are in place: commit them in one small append.
-    new_ids.select("harvest_id", F.current_timestamp().alias("committed_at")).coalesce(1).write.mode(
-        "append"
-    ).parquet(_path(root, COMMITS))
+    _commit(new_ids, root)
     return committed_harvests(spark, root)
 
 
@@ -124,14 +122,24 @@ def _append_late_channels(
     """
     pair = ["harvest_id", "channel_id"]
     stored = {d: _scan(spark, root, d).select(*pair).distinct() for d in DATASETS}
+    gaining = records["channels"].join(done, "harvest_id", "left_semi").join(stored["channels"], pair, "left_anti")
+    gaining = materialize(spark, gaining.select("harvest_id").distinct(), "late_harvests")
     for dataset in sorted(DATASETS, key=lambda d: d == "channels"):
         late = records[dataset].select(*schemas.LAKE[dataset].fieldNames()).join(done, "harvest_id", "left_semi")
         late = late.join(stored["channels"], pair, "left_anti").join(stored[dataset], pair, "left_anti")
         late.write.mode("append").partitionBy("harvest_id").parquet(_path(root, dataset))
+    _commit(gaining, root)
+
+
+def _commit(harvests: DataFrame, root: str) -> None:
+    """Record harvests in the commit log, in one small append."""
+    harvests.select("harvest_id", F.current_timestamp().alias("committed_at")).coalesce(1).write.mode("append").parquet(
+        _path(root, COMMITS)
+    )
 
 
 def replace_harvests(spark: SparkSession, records: dict[str, DataFrame], root: str) -> None:
-    """Replace the lake partitions of the harvests in ``records`` and commit new ones.
+    """Replace the lake partitions of the harvests in ``records`` and commit them, again if they were.
 
     For a harvest whose responses are still landing (a continuous harvest):
     each recomputation replaces the partitions the previous one wrote.
@@ -146,13 +154,7 @@ def replace_harvests(spark: SparkSession, records: dict[str, DataFrame], root: s
             .partitionBy("harvest_id")
             .parquet(_path(root, dataset))
         )
-    done = committed_harvests(spark, root).select("harvest_id")
-    ids = reduce(
-        lambda a, b: a.unionByName(b), [records[d].select("harvest_id") for d in DATASETS]
-    ).distinct()
-    ids.join(done, "harvest_id", "left_anti").select(
-        "harvest_id", F.current_timestamp().alias("committed_at")
-    ).coalesce(1).write.mode("append").parquet(_path(root, COMMITS))
+    _commit(reduce(lambda a, b: a.unionByName(b), [records[d].select("harvest_id") for d in DATASETS]).distinct(), root)
 
 
 # Characters Spark escapes as %XX in partition folder names (besides control characters).

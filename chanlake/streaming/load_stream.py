@@ -2,31 +2,27 @@
 
 The lake's commit log (``_harvests``) is an append-only folder, so it can be
 read as a stream: each micro-batch names the harvests committed since the
-last one. Those harvests are read from the lake and loaded with the same
-ordered, all-or-nothing rules as the batch load; harvests already published
-are skipped, so a replayed micro-batch loads nothing twice.
+last one, and again each harvest that later gained records. Those harvests are
+read from the lake and loaded with the same ordered, all-or-nothing rules as the
+batch load; channels already decided are skipped, so a replayed micro-batch
+loads nothing twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chanlake.plans.load import load_lake_to_warehouse
 from chanlake.sources.lake import COMMIT_SCHEMA, COMMITS, read_lake
-
-DECISIONS = "_decisions"
+from chanlake.sources.warehouse import read_decisions
 
 
 def load_batch(spark: SparkSession, committed: DataFrame, batch_id: int, lake_root: str, warehouse_root: str) -> None:
-    """Load the harvests committed in one micro-batch, and keep their decisions."""
+    """Load what is new in the harvests committed in one micro-batch."""
     ids = committed.select("harvest_id").distinct()
     lake = {d: frame.join(ids, "harvest_id", "left_semi") for d, frame in read_lake(spark, lake_root).items()}
-    decisions = load_lake_to_warehouse(spark, lake, warehouse_root)
-    decisions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("harvest_id").parquet(
-        f"{warehouse_root}/{DECISIONS}"
-    )
+    load_lake_to_warehouse(spark, lake, warehouse_root)
 
 
 def start_load_stream(
@@ -47,7 +43,4 @@ def start_load_stream(
 
 def load_decisions(spark: SparkSession, warehouse_root: str) -> DataFrame:
     """Decisions of every harvest loaded by the stream so far."""
-    schema = "channel_id string, load_order int, accepted boolean, violations bigint, harvest_id string"
-    return spark.read.schema(schema).parquet(f"{warehouse_root}/{DECISIONS}").select(
-        "harvest_id", "channel_id", "load_order", "accepted", F.col("violations").cast("bigint")
-    )
+    return read_decisions(spark, warehouse_root)

@@ -11,6 +11,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from chanlake import schemas
 from chanlake.operators import integrity
@@ -122,24 +123,29 @@ def test_publish_hides_unpublished_and_rerun_adds_nothing(spark, sf001, scratch)
     before = {r.table_name: r.rows for r in wh_store.table_counts(wh_store.read_warehouse(spark, root)).collect()}
     assert before == {t: wh[t].count() for t in schemas.WAREHOUSE if wh[t].count()}
 
-    # A load whose partitions are written but never published stays invisible.
+    # What an attempt wrote without publishing it stays invisible, also after the next one.
     lake = read_lake_tables(spark, sf001)
     batch = batch_tables(lake)
-    decisions, _ = load.ordered_decisions(spark, lake["channels"], batch, wh_store.read_warehouse(spark, root))
-    wh_store.write_load_partitions(load.accepted_rows(batch, decisions), root)
+    wh_store.write_attempt(batch, root)
     after_crash = {r.table_name: r.rows for r in wh_store.table_counts(wh_store.read_warehouse(spark, root)).collect()}
     assert after_crash == before
 
-    # Running the load again writes those partitions once and publishes them.
-    first = load.load_lake_to_warehouse(spark, lake, root)
-    accepted = {t: f.count() for t, f in load.accepted_rows(batch, first).items()}
-    after = {r.table_name: r.rows for r in wh_store.table_counts(wh_store.read_warehouse(spark, root)).collect()}
-    assert after == {t: before.get(t, 0) + accepted[t] for t in schemas.WAREHOUSE if before.get(t, 0) + accepted[t]}
+    # Channels that reach a loaded harvest later are loaded; those decided before are not loaded again.
+    last = lake["channels"].agg(F.max("channel_id")).first()[0]
+    early = {d: f.filter(F.col("channel_id") != last) for d, f in lake.items()}
+    first = {(r.harvest_id, r.channel_id): r.accepted for r in load.load_lake_to_warehouse(spark, early, root).collect()}
+    all_units = {(r.harvest_id, r.channel_id) for r in lake["channels"].select("harvest_id", "channel_id").collect()}
+    assert set(first) == {u for u in all_units if u[1] != last}
 
-    again = load.load_lake_to_warehouse(spark, lake, root)
-    assert again.count() == 0
-    final = {r.table_name: r.rows for r in wh_store.table_counts(wh_store.read_warehouse(spark, root)).collect()}
-    assert final == after
+    counts = []
+    for _ in range(2):
+        decisions = load.load_lake_to_warehouse(spark, lake, root)
+        found = {(r.harvest_id, r.channel_id): r.accepted for r in decisions.collect()}
+        assert set(found) == all_units and first.items() <= found.items()
+        accepted = {t: f.count() for t, f in load.accepted_rows(batch, decisions).items()}
+        counts.append({r.table_name: r.rows for r in wh_store.table_counts(wh_store.read_warehouse(spark, root)).collect()})
+        assert counts[-1] == {t: before.get(t, 0) + accepted[t] for t in schemas.WAREHOUSE if before.get(t, 0) + accepted[t]}
+    assert counts[0] == counts[1]
 
 
 def test_violations_by_rule_add_up_to_decisions(spark, sf001):
@@ -157,8 +163,6 @@ def test_violations_by_rule_add_up_to_decisions(spark, sf001):
 def test_global_rank_over_many_partitions(spark):
     import random
 
-    from pyspark.sql import functions as F
-
     # Made-up harvests with many ties in time.
     rng = random.Random(7)
     rows = [(f"h{i:05d}", rng.randint(0, 300)) for i in range(2000)]
