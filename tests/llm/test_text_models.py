@@ -62,3 +62,16 @@ def test_shuffled_words_are_less_likely(spark):
     words = ordered[0].split()
     total, n = model.scores([ordered[0], " ".join(rng.permutation(words)), None, ""])
     assert total[0] > total[1] and n.tolist() == [48, 48, 0, 0] and total[2] == total[3] == 0
+
+
+def test_words_of_one_ending_differ_in_likelihood(spark):
+    # Made up for the test: common and less common invented words that all end alike, and garbled ones.
+    rng = np.random.default_rng(6)
+    invented = sorted({"".join(rng.choice(list("bdklmnrst"), 3)) + "aling" for _ in range(400)})
+    common, other = invented[: lm_scoring.FREQUENT_WORDS], invented[lm_scoring.FREQUENT_WORDS :]
+    frame = spark.createDataFrame([(" ".join([*common, *common, *common, *other[:80], *other[:40]]),)] * 5 + [(" ".join(other[80:]),)], "text string")
+    model = lm_scoring.fit(frame)
+    often, known, rare, garbled = model.scores([other[0], other[50], other[90], "xqvjxqvjing"])[0]
+    assert 0 > often > known > rare > garbled
+    assert model.scores(["É " + other[90]])[0] != model.scores(["É " + other[91]])[0]
+    assert len(model.vocabulary.words) == 80
