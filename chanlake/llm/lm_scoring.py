@@ -8,8 +8,11 @@ own, and all others share classes by their endings. A word's probability is its
 class's times its share of the class, from a vocabulary of every word that the
 corpus holds ``LEAST_COUNT`` times or more. Rarer and unknown words share what is
 left of their class by their spelling: each byte's probability after the one
-before it. So the vocabulary grows with the corpus. The network is trained in numpy on all documents at once: every task trains from
-the same start on its own documents, and the results are averaged.
+before it. So the vocabulary grows with the corpus. The network is trained
+in numpy on every word of all documents. Their word classes are dealt anew to
+tasks of about ``TASK_WORDS`` words, so how the documents are partitioned does not
+change how many steps a task makes. In each of ``ROUNDS`` rounds, every task trains
+from the same start on its next share of words, and the results are averaged.
 """
 
 from __future__ import annotations
@@ -32,9 +35,10 @@ LEAST_COUNT = 3
 CLASSES = 1 + FREQUENT_WORDS + ENDINGS  # class 0 stands outside the document
 OFFSETS = (-2, -1, 1, 2)
 WIDTH = 16
-STRIDE = 8
 BATCH = 512
-ROUNDS = 2
+ROUNDS = 4
+TASK_WORDS = 1 << 21
+PIECE = 1 << 14
 _SHAPES = {"inputs": (len(OFFSETS), CLASSES, WIDTH), "outputs": (WIDTH, CLASSES), "bias": (1, CLASSES)}
 _SIZES = [int(np.prod(s)) for s in _SHAPES.values()]
 
@@ -82,27 +86,34 @@ class Network:
     def parts(self) -> list[np.ndarray]:
         return [v.reshape(s) for v, s in zip(np.split(self.values, np.cumsum(_SIZES)[:-1]), _SHAPES.values(), strict=True)]
 
-    def log_probabilities(self, classes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each place: the logarithm of its class's probability, all probabilities, and the hidden layer."""
+    def log_probabilities(self, classes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """For each place, the logarithm of its class's probability."""
+        return self._forward(classes, at)[0]
+
+    def _forward(self, classes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The log-probabilities, all classes' weights, their sums and the hidden layer."""
         inputs, outputs, bias = self.parts()
-        hidden = np.tanh(sum(inputs[k][classes[at + o]] for k, o in enumerate(OFFSETS)))
-        logits = hidden @ outputs + bias
-        logits -= logits.max(axis=1, keepdims=True)
-        own = logits[np.arange(len(at)), classes[at]]
-        np.exp(logits, out=logits)
-        total = logits.sum(axis=1, keepdims=True)
-        return own - np.log(total[:, 0]), logits / total, hidden
+        hidden = np.tanh(sum(inputs[k].take(classes[at + o], axis=0) for k, o in enumerate(OFFSETS)))
+        weights = hidden @ outputs
+        weights += bias
+        weights -= weights.max(axis=1, keepdims=True)
+        own = weights[np.arange(len(at)), classes[at]]
+        np.exp(weights, out=weights)
+        total = weights @ np.ones((CLASSES, 1), weights.dtype)
+        return own - np.log(total[:, 0]), weights, total, hidden
 
     def step(self, classes: np.ndarray, at: np.ndarray, rate: float) -> None:
         """One step of gradient descent on the words at these places."""
-        _, error, hidden = self.log_probabilities(classes, at)
+        _, error, total, hidden = self._forward(classes, at)
         inputs, outputs, bias = self.parts()
+        error /= total
         error[np.arange(len(at)), classes[at]] -= 1
-        back = (error @ outputs.T) * (1 - hidden**2)
-        outputs -= rate / len(at) * (hidden.T @ error)
+        back = ((error @ outputs.T) * (1 - hidden**2)).ravel()
+        outputs -= rate / len(at) * (error.T @ hidden).T
         bias -= rate * error.mean(axis=0)
         for k, o in enumerate(OFFSETS):
-            np.subtract.at(inputs[k], classes[at + o], rate / len(at) * back)
+            cells = classes[at + o].astype(np.int64)[:, None] * WIDTH + np.arange(WIDTH)
+            inputs[k] -= rate / len(at) * np.bincount(cells.ravel(), back, CLASSES * WIDTH).reshape(CLASSES, WIDTH)
 
 
 @dataclass(frozen=True)
@@ -191,30 +202,54 @@ def read_vocabulary(documents: DataFrame) -> Vocabulary:
 
 
 def fit(documents: DataFrame, text: str = "text", seed: int = 9) -> PseudoLikelihood:
-    """Trains on one word in ``STRIDE`` of every document, ``ROUNDS`` times over.
+    """Trains on every word of every document once.
 
     Null, empty and wordless texts teach nothing; without any words, the network
     stays as it started.
     """
     texts = documents.select(F.col(f"`{text}`").alias("text"))
     vocabulary = read_vocabulary(texts)
+    pieces = _class_pieces(texts, vocabulary.frequent)
+    tasks = -(-(pieces.agg(F.sum("words")).first()[0] or 1) // TASK_WORDS)
     start = np.random.default_rng(seed).normal(0, 0.1, sum(_SIZES)).astype(np.float32)
     start[-CLASSES:] = 0
     for round_ in range(ROUNDS):
-        start = _train(texts, vocabulary.frequent, start, round_)
+        start = _train(pieces.repartition(tasks), start, round_)
     return PseudoLikelihood(vocabulary, Network(start))
 
 
-def _train(texts: DataFrame, frequent: np.ndarray, start: np.ndarray, round_: int) -> np.ndarray:
+def _class_pieces(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """The word classes of all texts in pieces of ``PIECE`` places, one byte each.
+
+    Each piece also holds the places that its first and last words look at.
+    """
+    margin = max(OFFSETS)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch["text"].to_pylist()
+            for first, last in chunks(rows):
+                classes = word_classes(rows[first:last], frequent)[0].astype(np.uint8)
+                pieces = [classes[k - margin : k + PIECE + margin].tobytes() for k in range(margin, len(classes) - margin, PIECE)]
+                words = [np.count_nonzero(np.frombuffer(p, np.uint8)[margin:-margin]) for p in pieces]
+                yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.binary()), pa.array(words, pa.int64())], ["classes", "words"])
+
+    return materialize(texts.sparkSession, texts.mapInArrow(cut, "classes binary, words long").filter("words > 0"), "classes")
+
+
+def _train(pieces: DataFrame, start: np.ndarray, round_: int) -> np.ndarray:
     """Every task's training from ``start``, averaged with the number of words as weight."""
+    margin = max(OFFSETS)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen, rng = Network(start.copy()), 0, np.random.default_rng(round_)
         for batch in batches:
-            rows = batch["text"].to_pylist()
-            for first, last in chunks(rows):
-                classes, _, _ = word_classes(rows[first:last], frequent)
-                at = rng.permutation(np.flatnonzero(classes)[round_::STRIDE])
+            places, held = [], batch["classes"].to_pylist()
+            for piece, end in zip(held, np.cumsum([len(p) for p in held]), strict=True):
+                words = np.flatnonzero(np.frombuffer(piece, np.uint8)[margin:-margin])
+                places.append(words[round_::ROUNDS] + end - len(piece) + margin)
+            if places:
+                classes, at = np.frombuffer(b"".join(held), np.uint8), rng.permutation(np.concatenate(places))
                 for k in range(0, len(at), BATCH):
                     network.step(classes, at[k : k + BATCH], 0.5)
                 seen += len(at)
@@ -223,7 +258,7 @@ def _train(texts: DataFrame, frequent: np.ndarray, start: np.ndarray, round_: in
             columns = [pa.array(np.arange(n)), pa.array(network.values.astype(float) * seen), pa.array(np.full(n, seen))]
             yield pa.RecordBatch.from_arrays(columns, ["place", "value", "seen"])
 
-    sums = texts.mapInArrow(learn, "place long, value double, seen long").groupBy("place")
+    sums = pieces.mapInArrow(learn, "place long, value double, seen long").groupBy("place")
     means = sums.agg((F.sum("value") / F.sum("seen")).alias("value")).collect()
     out = start.copy()
     for r in means:
@@ -247,7 +282,7 @@ class PseudoLikelihood:
             shares = self.vocabulary.within_class(texts[start:end], hashes, classes[at])
             owner = np.searchsorted(first, at, "right") - 1
             for k in range(0, len(at), 4096):
-                own, _, _ = self.network.log_probabilities(classes, at[k : k + 4096])
+                own = self.network.log_probabilities(classes, at[k : k + 4096])
                 total[start:end] += np.bincount(owner[k : k + 4096], own + shares[k : k + 4096], end - start)
             words[start:end] = np.bincount(owner, minlength=end - start)
         return total, words

@@ -75,3 +75,12 @@ def test_words_of_one_ending_differ_in_likelihood(spark):
     assert 0 > often > known > rare > garbled
     assert model.scores(["É " + other[90]])[0] != model.scores(["É " + other[91]])[0]
     assert len(model.vocabulary.words) == 80
+
+
+def test_every_word_is_learnt_however_the_table_is_partitioned(spark):
+    # Made up for the test: texts that repeat one order of eight words.
+    text = "one two three four five six seven eight " * 30
+    rows = spark.createDataFrame([(text,)] * 600, "text string")
+    for partitions in (1, 60):
+        total, n = lm_scoring.fit(rows.repartition(partitions)).scores([text])
+        assert total[0] / n[0] > -0.5
