@@ -292,8 +292,14 @@ def representatives(spark: SparkSession, documents: DataFrame, words: int = 5, p
     """The documents without near copies, and of each group the one with the least id.
 
     All columns stay as they are. Documents without words are alone and stay.
-    Rows that repeat an id go with the component of that id.
+    Ids may be null or repeated: each row is decided by its own text. Null ids
+    count as the largest, and of equal ids any one row stays.
     """
-    groups = near_duplicate_groups(spark, documents, words, percent, id_, text)
-    dropped = groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return documents.join(dropped, documents[id_].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    id_column = F.col(f"`{id_}`")
+    row = F.struct(id_column.isNull().alias("unnamed"), id_column.alias("id"), F.monotonically_increasing_id().alias("number"))
+    document = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
+    stored = materialize(spark, documents.select(row.alias("row"), document.alias("document")), "numbered")  # numbers hold once written
+    texts = stored.select("row", F.col("document").getField(text).alias("text"))
+    groups = near_duplicate_groups(spark, texts, words, percent, "row")
+    dropped = groups.filter(F.col("doc_id.number") != F.col("component_id.number")).select(F.col("doc_id.number").alias("dropped"))
+    return stored.join(dropped, F.col("row.number") == F.col("dropped"), "left_anti").select("document.*")

@@ -61,6 +61,16 @@ def test_groups_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {root for _, root in expected.values()} and kept.columns == frame.columns
 
 
+def test_rows_with_null_or_repeated_ids_are_decided_by_their_texts(spark):
+    # Made up for the test: three texts, each with a near copy, and texts without one.
+    texts = {c: " ".join(f"{c}{i}" for i in range(60)) for c in "abcdefg"}
+    near = {c: t + " end" for c, t in texts.items()}
+    rows = [(1, texts["a"]), (None, near["a"]), (None, texts["b"]), (None, texts["c"]), (2, texts["d"]), (2, near["d"])]
+    rows += [(3, texts["e"]), (4, near["e"]), (4, texts["f"]), (None, texts["g"]), (None, texts["g"])]
+    kept = representatives(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text[0], r.doc_id or 0) for r in kept) == [("a", 1), ("b", 0), ("c", 0), ("d", 2), ("e", 3), ("f", 4), ("g", 0)]
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
