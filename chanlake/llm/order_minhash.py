@@ -23,6 +23,7 @@ from chanlake.llm.words import mix
 KMER = 6
 LANES = 64
 PICKED = 2
+LONG_TEXT = 32 * LANES
 _DIGITS = 8
 _EMPTY = "0" * _DIGITS
 _FACTORS = np.cumprod(np.full(KMER, 0x9E3779B97F4A7C15, np.uint64), dtype=np.uint64)
@@ -45,9 +46,10 @@ def fingerprint(text: str | None) -> str:
     first = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
     numbers = np.arange(n) - np.repeat(first, np.diff(first, append=n))
     values = mix(ordered + mix(numbers.astype(np.uint64) + np.uint64(1)))
-    if n > 32 * LANES:  # the least of a lane are among the least of all
+    if n > LONG_TEXT:  # the least of a lane are among the least of all, if these hold enough of every lane
         least = np.argpartition(values, 16 * LANES)[: 16 * LANES]
-        values, order = values[least], order[least]
+        if np.bincount((values[least] % np.uint64(LANES)).astype(np.int64), minlength=LANES).min() >= PICKED:
+            values, order = values[least], order[least]
     lanes = values % np.uint64(LANES)
     ranked = np.lexsort((values, lanes))
     values, order, lanes = values[ranked], order[ranked], lanes[ranked].astype(np.int64)

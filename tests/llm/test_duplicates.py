@@ -6,7 +6,7 @@ import random
 
 import pyarrow as pa
 
-from chanlake.llm import exact_dedup
+from chanlake.llm import exact_dedup, order_minhash
 from chanlake.llm.ngram_join import near_duplicate_groups, representatives
 from chanlake.llm.order_minhash import fingerprint
 
@@ -86,3 +86,11 @@ def test_fingerprints_follow_order_and_content():
     assert equal(text, text) == 64 > equal(text, text[:-300]) > equal(text, " ".join(sorted(words)))
     assert equal(text, moved) < 50
     assert fingerprint(None) == fingerprint("") and fingerprint("a") != fingerprint("b")
+
+
+def test_long_texts_have_the_fingerprint_of_all_their_parts(monkeypatch):
+    # Made up for the test: a text of which one lane has a single k-mer among the least hashes.
+    text = "".join(random.Random(9094).choices("abcdefghijklm", k=2100))
+    quick = fingerprint(text)
+    monkeypatch.setattr(order_minhash, "LONG_TEXT", len(text))
+    assert quick == fingerprint(text)
