@@ -72,7 +72,7 @@ def locate_turn(render: Callable[[Sequence[Turn]], str], before: Sequence[Turn],
     return Span(whole[from_:], start - from_, end - from_, from_ < len(known))
 
 
-def format_conversations(turns: DataFrame, render: Callable[[Sequence[Turn]], str] = chat_markup) -> DataFrame:
+def format_conversations(turns: DataFrame, render: Callable[[Sequence[Turn]], str] = chat_markup, turns_alone: bool = False) -> DataFrame:
     """One row per turn of ``turns`` (conv_id, turn, role, text), formatted.
 
     ``formatted`` is what the turn adds to its conversation; ``start`` is where
@@ -83,10 +83,14 @@ def format_conversations(turns: DataFrame, render: Callable[[Sequence[Turn]], st
 
     Turns go by ``turn``, equal or null ones by role and text; null roles and
     texts count as empty, and rows with a null id form one conversation. A
-    conversation's rows come out together and in order. They are streamed, with
-    the last ``LOOKBACK`` turns as the template's history, so memory does not
-    grow with a conversation. Other columns are left out.
+    conversation's rows come out together and in order. Other columns are left out.
+
+    The template is given all turns so far, so time and memory grow with a
+    conversation. ``turns_alone`` declares that it formats each turn without
+    regard to the others, as ``chat_markup`` does; then the last ``LOOKBACK``
+    turns are its history, and neither grows.
     """
+    kept = LOOKBACK if turns_alone or render is chat_markup else 0  # 0 keeps all
     rows = turns.select("conv_id", "turn", "role", "text").repartition("conv_id")
     rows = rows.sortWithinPartitions("conv_id", "turn", "role", "text")
     fields = "turn long, role string, formatted string, start long, text_start long, text_end long, in_loss boolean, rewrites_history boolean"
@@ -103,7 +107,7 @@ def format_conversations(turns: DataFrame, render: Callable[[Sequence[Turn]], st
                 turn = (role or "", text or "")
                 span = locate_turn(render, history, turn)
                 out.append((conv_id, number, turn[0], span.formatted, at, span.text_start, span.text_end, turn[0] == TRAINED_ROLE, span.rewrites_history))
-                history = [*history, turn][-LOOKBACK:]
+                history = [*history, turn][-kept:]
                 at, number = at + len(span.formatted), number + 1
             types = [batch.schema.field("conv_id").type, pa.int64(), pa.string(), pa.string(), *[pa.int64()] * 3, pa.bool_(), pa.bool_()]
             columns = zip(*out, strict=True) if out else [[]] * len(types)

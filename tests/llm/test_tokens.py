@@ -84,3 +84,11 @@ def test_packing_keeps_odd_rows_and_columns(spark):
     packed = packing.pack(spark, pieces, 32).collect()
     assert sorted(r.length for r in packed) == sorted([1, 1] + 2 * [(101 - 1) % 32 + 1, 32, 32, 32]) and packed[0].group == "x"
     assert packing.pack(spark, pieces.limit(0), 32).count() == 0
+
+
+def test_template_sees_the_whole_conversation(spark):
+    # Made up for the test: a long conversation, and a template that names its first turn in each.
+    rows = [(1, i, "system" if i == 0 else "user", f"text {i}") for i in range(50)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = chat_format.format_conversations(turns, lambda turns: "".join(f"<{turns[0][0]}>{text}" for _, text in turns)).collect()
+    assert [r.formatted for r in got] == [f"<system>text {i}" for i in range(50)]
