@@ -19,6 +19,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 QUICK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
 
 
+def token_ranks(ranks: bytes) -> dict[bytes, int]:
+    """Each token's rank, which is its id."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
 class BytePairs:
     """Encodes texts to the bytes of little-endian unsigned 32-bit ids.
 
@@ -26,7 +31,7 @@ class BytePairs:
     """
 
     def __init__(self, ranks: bytes) -> None:
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        table = token_ranks(ranks)
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
         self.end = len(table).to_bytes(4, "little")
         self.split = Splitter(PATTERN, QUICK_PATTERN)

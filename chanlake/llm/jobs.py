@@ -12,7 +12,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.llm import bpe_automaton, byte_pairs, chat_format, exact_dedup, language_id, lm_scoring, ngram_join, order_minhash, packing, token_counts, toxicity
+from chanlake.llm import (
+    bpe_automaton,
+    byte_codec,
+    byte_pairs,
+    chat_format,
+    exact_dedup,
+    language_id,
+    lm_scoring,
+    ngram_join,
+    order_minhash,
+    packing,
+    token_counts,
+    toxicity,
+)
 from chanlake.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
@@ -51,6 +64,17 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def byte_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the bytes decoded from them."""
+    coded = byte_codec.encode_and_decode(F.col("text"), byte_pairs.read_ranks(tokenizer_dir()))
+    return read(spark, folder, "documents").select("doc_id", coded.alias("c")).select(
+        "doc_id",
+        F.floor(F.octet_length("c.ids") / 4).alias("n_tokens"),
+        F.sha2("c.ids", 256).alias("ids_sha256"),
+        F.sha2("c.decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def context_limits(spark: SparkSession, folder: str) -> DataFrame:
     """How many documents and tokens each context limit keeps."""
     counts = byte_pairs.token_count(F.col("text"), byte_pairs.read_ranks(tokenizer_dir()))
