@@ -24,7 +24,8 @@ from chanlake.functions.parsing import (
     parse_timestamp,
     required_text,
 )
-from chanlake.sources.responses import parse_bodies
+from chanlake.sources.responses import KEY as RESPONSE_KEY
+from chanlake.sources.responses import is_malformed, parse_bodies
 
 REQUEST_KEY = ["harvest_id", "channel_id"]
 
@@ -165,6 +166,16 @@ def list_video_ids(requests: DataFrame, responses: DataFrame, max_results: int =
     A channel whose needed pages are missing or unreadable gives a single row
     with a NULL position and an error instead.
     """
+    return listed_videos(search_pages(requests, responses, max_results), max_results)
+
+
+def search_pages(requests: DataFrame, responses: DataFrame, max_results: int = 50) -> DataFrame:
+    """Each requested channel's search pages, and at which page its listing fails.
+
+    ``ordinal`` counts pages from 1 (NULL without any), ``before`` the ids on the
+    pages before and ``needed`` tells whether the listing reads the page. On every
+    row, ``failed_page`` and ``error`` say where and why the listing stops short.
+    """
     pages = parse_bodies(responses, "search").select(
         "harvest_id",
         F.col("request_id").alias("channel_id"),
@@ -194,6 +205,7 @@ def list_video_ids(requests: DataFrame, responses: DataFrame, max_results: int =
     staged = joined.filter(F.col("page_no").isNotNull()).select(
         *REQUEST_KEY,
         "page_no",
+        "token",
         "items",
         rn.alias("_rn"),
         (cum - n).alias("_before"),
@@ -205,40 +217,70 @@ def list_video_ids(requests: DataFrame, responses: DataFrame, max_results: int =
         F.min("_stop_candidate").over(whole).alias("_stop_rn"),
     )
     needed = F.col("_stop_rn").isNull() | (F.col("_rn") <= F.col("_stop_rn"))
+    failure = F.when(needed & F.col("_page_error").isNotNull(), F.struct((F.col("_rn") - 1).alias("page"), F.col("_page_error").alias("error")))
+    no_end = F.struct(F.max("_rn").over(whole).alias("page"), F.lit("search pages end before the last page").alias("error"))
+    no_page = F.struct(F.lit(0).alias("page"), F.lit("search response missing").alias("error"))
     staged = staged.select(
-        "*",
-        F.first(F.when(needed, F.col("_page_error")), ignorenulls=True).over(whole).alias("_first_error"),
-    )
-    channel_error = F.coalesce(
-        F.col("_first_error"),
-        F.when(F.col("_stop_rn").isNull(), F.lit("search pages end before the last page")),
-    )
-    staged = staged.withColumn("_error", channel_error)
-
-    missing = joined.filter(F.col("page_no").isNull()).select(
         *REQUEST_KEY,
-        F.lit(None).cast("int").alias("position"),
-        F.lit(None).cast("string").alias("video_id"),
-        F.lit("search response missing").alias("error"),
+        F.col("_rn").alias("ordinal"),
+        "token",
+        "items",
+        F.col("_before").alias("before"),
+        needed.alias("needed"),
+        F.coalesce(F.first(failure, ignorenulls=True).over(whole), F.when(F.col("_stop_rn").isNull(), no_end)).alias("_failure"),
     )
-    failed = staged.filter((F.col("_rn") == 1) & F.col("_error").isNotNull()).select(
+    missing = joined.filter(F.col("page_no").isNull()).select(*REQUEST_KEY, no_page.alias("_failure"))
+    return staged.unionByName(missing, allowMissingColumns=True).select(
+        "*", F.col("_failure.page").alias("failed_page"), F.col("_failure.error").alias("error")
+    ).drop("_failure")
+
+
+def listed_videos(pages: DataFrame, max_results: int = 50) -> DataFrame:
+    """The video ids of ``search_pages``, or one row with the error of a listing that fails."""
+    failed = pages.filter(F.col("error").isNotNull() & (F.coalesce("ordinal", F.lit(1)) == 1)).select(
         *REQUEST_KEY,
         F.lit(None).cast("int").alias("position"),
         F.lit(None).cast("string").alias("video_id"),
-        F.col("_error").alias("error"),
+        "error",
     )
     ids = (
-        staged.filter(F.col("_error").isNull() & needed)
-        .select(*REQUEST_KEY, "_before", F.posexplode("items").alias("_pos", "_it"))
+        pages.filter(F.col("error").isNull() & F.col("needed"))
+        .select(*REQUEST_KEY, "before", F.posexplode("items").alias("_pos", "_it"))
         .select(
             *REQUEST_KEY,
-            (F.col("_before") + F.col("_pos") + 1).cast("int").alias("position"),
+            (F.col("before") + F.col("_pos") + 1).cast("int").alias("position"),
             F.col("_it.id.videoId").alias("video_id"),
             F.lit(None).cast("string").alias("error"),
         )
         .filter(F.col("position") <= max_results)
     )
-    return ids.unionByName(failed).unionByName(missing)
+    return ids.unionByName(failed)
+
+
+def open_calls(requests: DataFrame, responses: DataFrame, pages: DataFrame, max_results: int = 50) -> DataFrame:
+    """The API calls still to be made, or made again, to complete the requested harvests.
+
+    ``pages`` are the ``search_pages`` of the same requests and responses. A call
+    is open while no response has landed for it or the counted copy is
+    malformed. Of a channel's search pages only the one at which its listing fails
+    is open, with the token that the page before gave; what lies behind it, the
+    channel's videos included, is not known yet.
+    """
+    at_once = F.explode(F.array(F.lit("channels"), F.lit("playlists"))).alias("resource")
+    per_video = F.explode(F.array(F.lit("videos"), F.lit("commentThreads"))).alias("resource")
+    first_page = [F.lit(0).alias("page_no"), F.lit(None).cast("string").alias("page_token")]
+    channels = distinct_requests(requests).select("harvest_id", at_once, F.col("channel_id").alias("request_id"), *first_page)
+    videos = listed_videos(pages, max_results).filter("error is null").select("harvest_id", "video_id").distinct()
+    videos = videos.select("harvest_id", per_video, F.col("video_id").alias("request_id"), *first_page)
+    searches = (
+        pages.filter(F.col("error").isNotNull())
+        .groupBy("harvest_id", F.lit("search").alias("resource"), F.col("channel_id").alias("request_id"), F.col("failed_page").alias("page_no"))
+        .agg(F.max(F.when(F.col("ordinal") == F.col("failed_page"), F.col("token"))).alias("page_token"))
+    )
+    landed = responses.select(*RESPONSE_KEY, is_malformed(F.col("body")).alias("malformed"))
+    calls = channels.unionByName(videos).unionByName(searches).join(landed, RESPONSE_KEY, "left")
+    still_open = (F.col("resource") == "search") | F.coalesce("malformed", F.lit(True))
+    return calls.filter(still_open).select(*RESPONSE_KEY, "page_token", F.col("malformed").isNotNull().alias("landed"))
 
 
 def _video_fields(item: Column) -> tuple[list[Column], Column]:

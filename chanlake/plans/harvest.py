@@ -1,13 +1,13 @@
 """Harvest job: requested channels and landed responses into the lake.
 
 Reads the responses once, keeps the counted copy of every key, extracts and
-types channel, playlist, video and comment records, writes the quarantine
-with reasons, and appends the kept records to the lake by harvest.
+types channel, playlist, video and comment records, and appends the kept records
+to the lake by harvest, with the quarantine and its reasons.
 
 Each extraction stage is written once to the shared checkpoint folder and
 read back: the lake append, the quarantine and the summary all read the
 stages, and none of them recomputes the JSON parsing. A harvest interrupted before
-its commit is rewritten, not doubled, when the job runs again.
+its commit leaves nothing that readers see, and can simply be run again.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ from chanlake.sources.lake import append_lake
 from chanlake.sources.responses import counted_responses
 from chanlake.sources.workspace import materialize
 
-QUARANTINE = "_quarantine"
-
 
 def run_harvest(
     spark: SparkSession,
@@ -51,13 +49,6 @@ def run_harvest(
     return kept_records(requests, done)
 
 
-def write_quarantine(quarantine: DataFrame, lake_root: str) -> None:
-    """Write quarantined records with reasons, replacing earlier attempts of the same harvests."""
-    quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "harvest_id"
-    ).parquet(f"{lake_root.rstrip('/')}/{QUARANTINE}")
-
-
 def harvest_to_lake(
     spark: SparkSession,
     requests: DataFrame,
@@ -72,7 +63,6 @@ def harvest_to_lake(
     appended and quarantined, and the materialised extraction.
     """
     records = run_harvest(spark, requests, responses, max_videos, max_comments)
-    write_quarantine(records["quarantine"], lake_root)
     append_lake(spark, records, lake_root)
     summary = harvest_summary(records, records["quarantine"])
     return summary, records

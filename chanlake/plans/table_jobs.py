@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chanlake import schemas
 from chanlake.operators import extract, integrity, lake_history, normalize, questions, shaping
-from chanlake.plans import answers, harvest, load
+from chanlake.plans import answers, harvest, load, upkeep
 from chanlake.sources import jdbc, lake as lake_store, warehouse as wh_store
 from chanlake.sources.responses import counted_responses, read_responses as scan_shapes
 from chanlake.sources.tables import read_lake_tables, read_table, read_warehouse_tables
@@ -333,6 +333,35 @@ def harvest_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.harvest_and_load(spark, requests, responses, lake_root, wh_root)
 
 
+# --- upkeep ----------------------------------------------------------------------
+
+
+def _stored_copies(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """A lake and a warehouse of their own, filled from the folder's tables."""
+    root = new_run_folder(spark, name)
+    lake_store.seed_lake(spark, read_lake_tables(spark, tables_dir), f"{root}/lake")
+    wh_store.seed_warehouse(spark, read_warehouse_tables(spark, tables_dir), f"{root}/warehouse")
+    return f"{root}/lake", f"{root}/warehouse"
+
+
+def plan_api_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    requests, responses = (read_table(spark, tables_dir, t) for t in ("harvest_requests", "api_responses"))
+    return upkeep.plan_api_calls(spark, requests, responses)
+
+
+def harvest_late_channels(spark: SparkSession, tables_dir: str, first_pass_hours: int = 1) -> DataFrame:
+    requests, responses = (read_table(spark, tables_dir, t) for t in ("harvest_requests", "api_responses"))
+    return upkeep.harvest_late_channels(spark, requests, responses, *_stored_copies(spark, tables_dir, "late-channels"), first_pass_hours)
+
+
+def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upkeep.refresh_warehouse(spark, read_lake_tables(spark, tables_dir), _seeded_warehouse(spark, tables_dir, "refresh"))
+
+
+def purge_removed_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upkeep.purge_removed_videos(spark, read_table(spark, tables_dir, "api_responses"), *_stored_copies(spark, tables_dir, "purge"))
+
+
 # --- relational copy ------------------------------------------------------------
 
 

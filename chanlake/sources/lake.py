@@ -1,16 +1,19 @@
-"""The append-only lake: three Parquet datasets partitioned by harvest.
+"""The append-only lake: Parquet datasets partitioned by harvest.
 
 Layout under a lake root::
 
-    channels/harvest_id=<id>/part-*.parquet
-    videos/harvest_id=<id>/part-*.parquet
-    comments/harvest_id=<id>/part-*.parquet
-    _harvests/part-*.parquet        one row each time a harvest is committed or gains records
+    channels/harvest_id=<id>/part-*.parquet     (likewise videos, comments, quarantine)
+    units/part-*.parquet                        the channels that each harvest holds
+    deleted/...                                 keys of deleted rows
+    _harvests/part-*.parquet                    one row per harvest and write attempt
 
-A harvest's partitions are written first and its row in ``_harvests`` last.
-Readers see committed harvests only, so a harvest interrupted half-way is
-invisible, and writing it again replaces its partial partitions instead of
-adding a second copy. Committed harvests are never rewritten.
+Rows carry their write attempt, and readers see those of logged attempts only (see
+:mod:`chanlake.sources.attempts`). A harvest stopped half-way is invisible, and
+what it left behind stays so when the harvest is run again.
+
+The lake remembers which channels a harvest holds. Appending adds only channels that
+it lacks: a rerun adds nothing, a channel whose responses came late is added beside
+those stored, and its earlier entries leave the quarantine.
 """
 
 from __future__ import annotations
@@ -22,16 +25,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chanlake import schemas
+from chanlake.sources.attempts import ATTEMPT, VERSION, Keys, deletions_path, deletions_schema, new_attempt, next_version, visible, write_deletions
 from chanlake.sources.workspace import dataset_exists, materialize
 
 DATASETS = list(schemas.LAKE)
+QUARANTINE = "quarantine"
+UNITS = "units"
 COMMITS = "_harvests"
+UNIT = ("harvest_id", "channel_id")
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("harvest_id", T.StringType(), True),
         T.StructField("committed_at", T.TimestampType(), True),
+        ATTEMPT,
+        VERSION,
     ]
 )
+STORED = schemas.LAKE | {
+    QUARANTINE: T.StructType([T.StructField(c, T.StringType(), True) for c in (*UNIT, "dataset", "record_id", "reason")]),
+    UNITS: T.StructType([T.StructField(c, T.StringType(), True) for c in UNIT]),
+}
+DELETED_BY: dict[str, list[Keys]] = {
+    "channels": [UNIT],
+    "videos": [UNIT, ("video_id",)],
+    "comments": [UNIT, ("video_id",)],
+    QUARANTINE: [UNIT],
+    UNITS: [],
+}
 
 
 def _path(root: str, name: str) -> str:
@@ -40,148 +60,96 @@ def _path(root: str, name: str) -> str:
 
 def create_lake(spark: SparkSession, root: str) -> None:
     """Create the empty datasets of a lake if they are missing."""
-    for dataset in DATASETS:
-        if not dataset_exists(spark, _path(root, dataset), schemas.LAKE[dataset]):
-            spark.createDataFrame([], schemas.LAKE[dataset]).write.mode("ignore").partitionBy(
-                "harvest_id"
-            ).parquet(_path(root, dataset))
-    if not dataset_exists(spark, _path(root, COMMITS), COMMIT_SCHEMA):
-        spark.createDataFrame([], COMMIT_SCHEMA).write.mode("ignore").parquet(_path(root, COMMITS))
+    wanted = {_path(root, d): (T.StructType([*schema.fields, ATTEMPT]), () if d == UNITS else ("harvest_id",)) for d, schema in STORED.items()}
+    wanted |= {deletions_path(root, d, keys): (deletions_schema(keys), ()) for d, sets in DELETED_BY.items() for keys in sets}
+    wanted[_path(root, COMMITS)] = COMMIT_SCHEMA, ()
+    for path, (schema, partitions) in wanted.items():
+        if not dataset_exists(spark, path, schema):
+            spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partitions).parquet(path)
 
 
 def committed_harvests(spark: SparkSession, root: str) -> DataFrame:
+    """The commit log: a row for each harvest that a write attempt changed."""
     return spark.read.schema(COMMIT_SCHEMA).parquet(_path(root, COMMITS))
 
 
-def _scan(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    schema = schemas.LAKE[dataset]
-    return spark.read.schema(schema).parquet(_path(root, dataset)).select(*schema.fieldNames())
+def _read(spark: SparkSession, root: str, dataset: str, harvest_id: str | None = None) -> DataFrame:
+    schema = STORED[dataset]
+    rows = spark.read.schema(T.StructType([*schema.fields, ATTEMPT])).parquet(_path(root, dataset))
+    if harvest_id is not None:
+        rows = rows.filter(F.col("harvest_id") == F.lit(harvest_id))
+    return visible(spark, rows, committed_harvests(spark, root), root, dataset, DELETED_BY[dataset]).select(*schema.fieldNames())
 
 
-def read_lake(
-    spark: SparkSession, root: str, harvest_id: str | None = None, committed_only: bool = True
-) -> dict[str, DataFrame]:
+def read_lake(spark: SparkSession, root: str, harvest_id: str | None = None) -> dict[str, DataFrame]:
     """The three lake datasets with their declared schemas, without storage ids.
 
     With ``harvest_id``, only that harvest is read; the filter is on the
     partition column, so other harvests' files are not opened.
     """
-    out = {}
-    commits = committed_harvests(spark, root).select("harvest_id").distinct() if committed_only else None
-    for dataset in DATASETS:
-        frame = _scan(spark, root, dataset)
-        if harvest_id is not None:
-            frame = frame.filter(F.col("harvest_id") == F.lit(harvest_id))
-        if commits is not None:
-            frame = frame.join(commits, "harvest_id", "left_semi").select(*schemas.LAKE[dataset].fieldNames())
-        out[dataset] = frame
-    return out
+    return {d: _read(spark, root, d, harvest_id) for d in DATASETS}
 
 
-def append_lake(spark: SparkSession, records: dict[str, DataFrame], root: str) -> DataFrame:
-    """Append a harvest's channel, video and comment records to the lake.
-
-    Existing rows, repeated harvests and exact copies are all kept. Of harvests
-    already committed, only channels that they lack are added, so a rerun adds
-    nothing twice and channels that come later are kept; partitions
-    left by an interrupted attempt are replaced. An empty record set adds no
-    rows and no empty harvest. The records are read twice (to write and to
-    commit), so pass materialised frames. Returns the committed harvests.
-    """
-    create_lake(spark, root)
-    done = committed_harvests(spark, root).select("harvest_id").distinct()
-    if not done.isEmpty():
-        _append_late_channels(spark, records, root, done)
-    fresh = {
-        d: records[d].select(*schemas.LAKE[d].fieldNames()).join(done, "harvest_id", "left_anti")
-        for d in DATASETS
-    }
-    for dataset in DATASETS:
-        (
-            fresh[dataset]
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("harvest_id")
-            .parquet(_path(root, dataset))
-        )
-    new_ids = reduce(
-        lambda a, b: a.unionByName(b), [fresh[d].select("harvest_id") for d in DATASETS]
-    ).distinct()
-    # Partitions of all new harvests are in place: commit them in one small append.
-    _commit(new_ids, root)
-    return committed_harvests(spark, root)
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Records that harvests set aside, with the reason; those of recovered channels are gone."""
+    return _read(spark, root, QUARANTINE)
 
 
-def _append_late_channels(
-    spark: SparkSession, records: dict[str, DataFrame], root: str, done: DataFrame
+def write_lake(
+    spark: SparkSession, records: dict[str, DataFrame], root: str, harvests: DataFrame, deleted: dict[tuple[str, Keys], DataFrame] | None = None
 ) -> None:
-    """Add to committed harvests the records of channels that they do not hold yet.
+    """Write records and delete rows of earlier writes, visible together once all is written.
 
-    Channel records go last: until one is stored, a rerun completes its channel,
-    leaving out the datasets that already have it.
+    ``deleted`` gives the keys to delete by dataset and key columns (see
+    ``DELETED_BY``); ``harvests`` names the harvests that the log reports as changed.
     """
-    pair = ["harvest_id", "channel_id"]
-    stored = {d: _scan(spark, root, d).select(*pair).distinct() for d in DATASETS}
-    gaining = records["channels"].join(done, "harvest_id", "left_semi").join(stored["channels"], pair, "left_anti")
-    gaining = materialize(spark, gaining.select("harvest_id").distinct(), "late_harvests")
-    for dataset in sorted(DATASETS, key=lambda d: d == "channels"):
-        late = records[dataset].select(*schemas.LAKE[dataset].fieldNames()).join(done, "harvest_id", "left_semi")
-        late = late.join(stored["channels"], pair, "left_anti").join(stored[dataset], pair, "left_anti")
-        late.write.mode("append").partitionBy("harvest_id").parquet(_path(root, dataset))
-    _commit(gaining, root)
-
-
-def _commit(harvests: DataFrame, root: str) -> None:
-    """Record harvests in the commit log, in one small append."""
-    harvests.select("harvest_id", F.current_timestamp().alias("committed_at")).coalesce(1).write.mode("append").parquet(
-        _path(root, COMMITS)
-    )
+    attempt = new_attempt()
+    for dataset, frame in records.items():
+        rows = frame.select(*STORED[dataset].fieldNames(), F.lit(attempt).alias("attempt"))
+        if dataset == UNITS:
+            rows.write.mode("append").parquet(_path(root, dataset))
+        else:  # a harvest's rows go to a few full files, not to one from each task
+            rows.hint("rebalance", "harvest_id").write.mode("append").partitionBy("harvest_id").parquet(_path(root, dataset))
+    write_deletions(deleted or {}, root, attempt)
+    version = F.lit(next_version(committed_harvests(spark, root))).cast("long")
+    entry = harvests.select("harvest_id", F.current_timestamp().alias("committed_at"), F.lit(attempt).alias("attempt"), version.alias("version"))
+    entry.coalesce(1).write.mode("append").parquet(_path(root, COMMITS))
 
 
-def replace_harvests(spark: SparkSession, records: dict[str, DataFrame], root: str) -> None:
-    """Replace the lake partitions of the harvests in ``records`` and commit them, again if they were.
-
-    For a harvest whose responses are still landing (a continuous harvest):
-    each recomputation replaces the partitions the previous one wrote.
-    """
-    create_lake(spark, root)
-    for dataset in DATASETS:
-        (
-            records[dataset]
-            .select(*schemas.LAKE[dataset].fieldNames())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("harvest_id")
-            .parquet(_path(root, dataset))
-        )
-    _commit(reduce(lambda a, b: a.unionByName(b), [records[d].select("harvest_id") for d in DATASETS]).distinct(), root)
+def _units(records: dict[str, DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b), [f.select(*UNIT) for f in records.values()]).distinct()
 
 
-# Characters Spark escapes as %XX in partition folder names (besides control characters).
-PATH_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
-
+def append_lake(spark: SparkSession, records: dict[str, DataFrame], root: str) -> DataFrame:
+    """Append a harvest's channel, video and comment records to the lake.
 
-def partition_folder(column: str, value: str) -> str:
-    """The folder name Spark gives a partition value, escaping as Spark does."""
-    escaped = "".join(f"%{ord(c):02X}" if c in PATH_ESCAPED or ord(c) < 0x20 else c for c in value)
-    return f"{column}={escaped}"
+    Existing rows, repeated harvests and exact copies are all kept. Of harvests
+    that the lake holds, only channels that they lack are added. ``records`` may also
+    hold the ``quarantine``, which replaces what it held of the channels added
+    or set aside again. An empty record set adds no rows and no empty harvest. The
+    records are read several times, so pass materialised frames. Returns the commit log.
+    """
+    create_lake(spark, root)
+    given = {d: records[d] for d in (*DATASETS, QUARANTINE) if d in records}
+    # Narrow and staged: the same channels decide what is written in every dataset.
+    arriving = materialize(spark, _units(given).join(_read(spark, root, UNITS), [*UNIT], "left_anti"), "arriving")
+    fresh = {d: frame.join(arriving, [*UNIT], "left_semi") for d, frame in given.items()}
+    fresh[UNITS] = _units({d: fresh[d] for d in DATASETS})
+    deleted = {(QUARANTINE, UNIT): arriving} if QUARANTINE in given else {}
+    write_lake(spark, fresh, root, arriving.select("harvest_id").distinct(), deleted)
+    return committed_harvests(spark, root)
 
 
-def clear_stale_partitions(
-    spark: SparkSession, dataset_path: str, schema: T.StructType, touched: list[str], present: list[str]
-) -> None:
-    """Empty the ``harvest_id`` partitions of touched harvests that no longer have rows.
+def replace_channels(spark: SparkSession, records: dict[str, DataFrame], units: DataFrame, root: str) -> None:
+    """Put ``records`` in the place of all that the lake holds of ``units`` (harvest_id, channel_id), in one step.
 
-    Dynamic partition overwrite replaces only partitions that receive rows; a
-    harvest whose recomputed records for a dataset are now empty keeps its old
-    partition unless it is emptied here. ``touched`` is the small list of
-    harvests one run recomputed.
+    For harvests whose responses are still landing: each recomputation replaces
+    what the previous one wrote, quarantine included.
     """
-    columns = T.StructType([f for f in schema.fields if f.name != "harvest_id"])
-    for harvest_id in sorted(set(touched) - set(present)):
-        folder = f"{dataset_path.rstrip('/')}/{partition_folder('harvest_id', harvest_id)}"
-        if dataset_exists(spark, folder, columns):
-            spark.createDataFrame([], columns).write.mode("overwrite").parquet(folder)
+    create_lake(spark, root)
+    new = {d: records[d] for d in (*DATASETS, QUARANTINE)}
+    new[UNITS] = _units({d: records[d] for d in DATASETS})
+    write_lake(spark, new, root, units.select("harvest_id").distinct(), {(d, UNIT): units for d in (*DATASETS, QUARANTINE)})
 
 
 def seed_lake(spark: SparkSession, lake: dict[str, DataFrame], root: str) -> None:

@@ -5,8 +5,11 @@ Each micro-batch of newly landed responses is first kept, as it arrived, in
 if Spark replays the batch after a failure). The harvests the batch touched are then extracted
 again from everything landed for them, so a late response or a retry that
 replaces an earlier copy of a key changes the result exactly as it would in
-a one-off harvest. Their lake partitions, quarantine and summary are
-replaced, and new harvests are committed.
+a one-off harvest. In the lake and its quarantine, the new records take the place of
+the harvests' earlier ones in one step.
+
+Harvests that have no response yet are harvested when the stream starts, so that
+their channels are reported as failed until something lands.
 
 The stream's progress is in its checkpoint folder: after a stop it resumes
 with the first batch not yet committed, and because every write of a batch
@@ -21,12 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chanlake import schemas
-from chanlake.operators.extract import harvest_summary
-from chanlake.plans.harvest import QUARANTINE, run_harvest, write_quarantine
-from chanlake.sources.lake import clear_stale_partitions, replace_harvests
+from chanlake.operators.extract import distinct_requests, harvest_summary
+from chanlake.plans.harvest import run_harvest
+from chanlake.sources.lake import committed_harvests, create_lake, read_lake, read_quarantine, replace_channels
 
 LANDED = "_landed"
-SUMMARY = "_summary"
 
 
 def _landed(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -45,19 +47,20 @@ def harvest_batch(spark: SparkSession, requests: DataFrame, batch: DataFrame, ba
         return
     in_touched = F.col("harvest_id").isin(touched)
     responses = _landed(spark, lake_root).filter(in_touched)
-    records = run_harvest(spark, requests.filter(in_touched), responses)
-    write_quarantine(records["quarantine"], lake_root)
-    replace_harvests(spark, records, lake_root)
-    # A late response can leave a harvest with no rows in a dataset (typically
-    # its quarantine, once missing responses arrive); empty such partitions.
-    targets = {d: (f"{lake_root}/{d}", schemas.LAKE[d]) for d in ("channels", "videos", "comments")}
-    targets["quarantine"] = (f"{lake_root}/{QUARANTINE}", records["quarantine"].schema)
-    for name, (path, schema) in targets.items():
-        present = [r.harvest_id for r in records[name].select("harvest_id").distinct().collect()]
-        clear_stale_partitions(spark, path, schema, touched, present)
-    harvest_summary(records, records["quarantine"]).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("harvest_id").parquet(f"{lake_root}/{SUMMARY}")
+    _harvest(spark, requests.filter(in_touched), responses, lake_root)
+
+
+def _harvest(spark: SparkSession, requests: DataFrame, responses: DataFrame, lake_root: str) -> None:
+    records = run_harvest(spark, requests, responses)
+    replace_channels(spark, records, distinct_requests(requests), lake_root)
+
+
+def harvest_unanswered(spark: SparkSession, requests: DataFrame, lake_root: str) -> None:
+    """Report the requested channels of harvests that the lake has not seen yet."""
+    create_lake(spark, lake_root)
+    unseen = requests.join(committed_harvests(spark, lake_root), "harvest_id", "left_anti")
+    if not unseen.isEmpty():
+        _harvest(spark, unseen, spark.createDataFrame([], schemas.RESPONSES), lake_root)
 
 
 def start_harvest_stream(
@@ -70,6 +73,7 @@ def start_harvest_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start harvesting from a folder where response files land."""
+    harvest_unanswered(spark, requests, lake_root)
     stream = (
         spark.readStream.schema(schemas.RESPONSES)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -84,7 +88,4 @@ def start_harvest_stream(
 
 def stream_summary(spark: SparkSession, lake_root: str) -> DataFrame:
     """Records appended and quarantined per harvest, channel and dataset so far."""
-    schema = "harvest_id string, channel_id string, dataset string, appended bigint, quarantined bigint"
-    return spark.read.schema(schema).parquet(f"{lake_root}/{SUMMARY}").select(
-        "harvest_id", "channel_id", "dataset", "appended", "quarantined"
-    )
+    return harvest_summary(read_lake(spark, lake_root), read_quarantine(spark, lake_root))

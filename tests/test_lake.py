@@ -84,12 +84,28 @@ def test_read_one_harvest(spark, sf0001, scratch):
     assert one["channels"].schema == schemas.LAKE_CHANNELS
 
 
-def test_partition_folder_names_match_spark(spark, scratch):
-    import os
-
-    # Made-up harvest ids with characters Spark escapes in folder names.
-    odd_ids = ["plain-1", "with:colon", "slash/inside", "per%cent", "eq=sign", "sp ace"]
-    frame = spark.createDataFrame([(h, 1) for h in odd_ids], "harvest_id string, n int")
-    frame.write.partitionBy("harvest_id").parquet(f"{scratch}/parts")
-    written = {d for d in os.listdir(f"{scratch}/parts") if d.startswith("harvest_id=")}
-    assert written == {lake_store.partition_folder("harvest_id", h) for h in odd_ids}
+def test_leftovers_of_a_stopped_write_never_appear(spark, sf0001, scratch):
+    root = f"{scratch}/lake"
+    lake = read_lake_tables(spark, sf0001)
+    lake_store.create_lake(spark, root)
+    # A stopped append: rows written under an attempt that was never logged.
+    lake["comments"].withColumn("attempt", F.lit("stopped")).write.mode("append").partitionBy("harvest_id").parquet(f"{root}/comments")
+    # The retry keeps no comments at all.
+    lake_store.append_lake(spark, lake | {"comments": lake["comments"].limit(0)}, root)
+    stored = lake_store.read_lake(spark, root)
+    assert stored["comments"].count() == 0 and stored["videos"].count() == lake["videos"].count()
+
+
+def test_recovered_channel_leaves_the_quarantine(spark, scratch):
+    root = f"{scratch}/lake"
+    failed = [("h", c, "channels", c, "channels response missing") for c in ("UC1", "UC2")]
+    quarantine = lambda rows: spark.createDataFrame(rows, lake_store.STORED["quarantine"])
+    empty = {d: spark.createDataFrame([], schemas.LAKE[d]) for d in schemas.LAKE}
+    for _ in range(2):  # set aside again: still one entry each
+        lake_store.append_lake(spark, empty | {"quarantine": quarantine(failed)}, root)
+        assert lake_store.read_quarantine(spark, root).count() == 2
+    # Made-up record of the channel that answered in the end.
+    channel = spark.createDataFrame([("UC1", "name", 1, 2, "", None, "PL1", "", "h", None)], schemas.LAKE["channels"])
+    lake_store.append_lake(spark, empty | {"channels": channel, "quarantine": quarantine(failed[1:])}, root)
+    assert [r.channel_id for r in lake_store.read_quarantine(spark, root).collect()] == ["UC2"]
+    assert lake_store.read_lake(spark, root)["channels"].count() == 1
