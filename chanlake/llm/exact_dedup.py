@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 MEMORY_BYTES = 48 << 20
 MAX_DEPTH = 40
@@ -63,6 +64,15 @@ def text_digest(text: Column) -> Column:
 class GraceTable:
     """Keeps one row of each text; ``text`` is the text's position in ``document``."""
 
+    def first_merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``merge`` for rows that have no digest yet; it becomes their first column."""
+        return self.merge(map(self._with_digest, batches))
+
+    def _with_digest(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = pc.struct_field(batch["document"], self.text).to_pylist()
+        digests = pa.array([hashlib.sha256(fold_case(t)).hexdigest() for t in texts], pa.string())
+        return pa.RecordBatch.from_arrays([digests, *batch.columns], ["text_sha256", *batch.schema.names])
+
     def __init__(self, text: int) -> None:
         self.text = text
 
@@ -135,10 +145,10 @@ def distinct_texts(documents: DataFrame, id_: str = "doc_id", text: str = "text"
     their names; ``id`` and ``text_sha256`` stand beside it. No documents, no rows.
     """
     rows = documents.select(
-        text_digest(F.col(f"`{text}`")).alias("text_sha256"),
         F.col(f"`{id_}`").alias("id"),
         F.lit(1).cast("long").alias("copies"),
         F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"),
     )
     table = GraceTable(documents.columns.index(text))
-    return rows.mapInArrow(table.merge, rows.schema).repartition("text_sha256").mapInArrow(table.distinct, rows.schema)
+    schema = StructType([StructField("text_sha256", StringType()), *rows.schema.fields])
+    return rows.mapInArrow(table.first_merge, schema).repartition("text_sha256").mapInArrow(table.distinct, schema)

@@ -120,8 +120,7 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, by a model fitted to four fifths of the ``labels``."""
     documents = read(spark, folder, "documents")
-    labels = read(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity_model(documents.select("doc_id", "text").filter(_fold(5) != 0).join(labels, "doc_id"))
+    model = toxicity.fit_toxicity_model(documents, read(spark, folder, "labels").filter(_fold(5) != 0))
     held_out = F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out")
     scored = documents.select("doc_id", held_out, model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

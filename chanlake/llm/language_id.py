@@ -43,7 +43,7 @@ def subwords(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarr
     """For each subword size, the table slots of all subwords and the rows they stand in."""
     lowered = ["\n" + (t or "").lower() for t in texts]
     row_ends = np.cumsum([len(t) for t in lowered])
-    points = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
+    points = np.frombuffer("".join([*lowered, "\n"]).encode("utf-32-le", "surrogatepass"), np.uint32)
     points = _letters()[np.minimum(points, 0x10FFFF)]
     letter = points > 0
     for size in SUBWORD_SIZES:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from chanlake.llm.sampling import label_sample
 from chanlake.llm.words import chunks, hash_words, letter_words
+from chanlake.sources.workspace import materialize
 
 TABLE_BITS = 20
 BATCH = 64
@@ -85,9 +86,11 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    labelled: DataFrame,
+    documents: DataFrame,
+    labels: DataFrame,
     text: str = "text",
     toxic: str = "toxic",
+    id_: str = "doc_id",
     rows_per_label: int = 6000,
     min_documents: int = 3,
     epochs: int = 10,
@@ -96,14 +99,18 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fits on about ``rows_per_label`` toxic and as many clean rows, weighted to their true shares.
 
-    Words in fewer than ``min_documents`` of them keep weight 0. Labels other
-    than 0 and 1 and rows without text are ignored; with labels of one kind
-    only, every text gets about that kind's score.
+    ``labels`` name documents by id. The sample is drawn from them alone, and only
+    then are its texts fetched. Words in fewer than ``min_documents`` of them keep
+    weight 0. Labels other than 0 and 1 and documents without text are ignored; with
+    labels of one kind only, every text gets about that kind's score.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"))
-    sample, counts = label_sample(rows.filter("text is not null and toxic in (0, 1)"), "toxic", rows_per_label)
+    known = labels.select(F.col(id_).alias("labelled"), F.col(toxic).cast("int").alias("toxic")).filter("toxic in (0, 1)")
+    sample, counts = label_sample(known, "toxic", rows_per_label)
     if len(counts) < 2:
         return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), 20.0 if 1 in counts else -20.0)
+    # Once written, the sample is known to be small, and the join leaves the texts where they are.
+    texts = documents.select(F.col(id_).alias("labelled"), F.col(text).alias("text")).filter("text is not null")
+    sample = texts.join(materialize(documents.sparkSession, sample, "labelled_sample"), "labelled")
     bag = F.pandas_udf(_bags, "words binary, starts binary")
     found = [(r[0], np.frombuffer(r[1].words, np.int32), np.frombuffer(r[1].starts, np.int32)) for r in sample.select("toxic", bag("text")).collect()]
     found = [x for x in found if len(x[1])]

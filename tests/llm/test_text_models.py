@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from chanlake.llm import lm_scoring
-from chanlake.llm.language_id import fit_language_model
+from chanlake.llm.language_id import fit_language_model, subwords
 from chanlake.llm.toxicity import fit_toxicity_model
 
 # Made up for the tests: words of three invented languages, and one made-up insult.
@@ -36,18 +36,25 @@ def test_script_without_examples_is_rejected(spark):
     assert spark.createDataFrame([("これは日本語の文章です",)], "text string").select(model.predict(F.col("text"))["rejected"]).first()[0]
 
 
+def test_a_texts_subwords_do_not_depend_on_its_neighbours():
+    alone, second = (sorted(s for slots, rows in subwords(block) for s in slots[rows == len(block) - 1].tolist()) for block in (["bala"], ["x", "bala"]))
+    first = sorted(s for slots, rows in subwords(["bala", "x"]) for s in slots[rows == 0].tolist())
+    assert alone == second == first
+
+
 def test_no_labelled_rows(spark):
-    empty = spark.createDataFrame([], "text string, lang string, toxic int")
+    empty = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int")
     asked = spark.createDataFrame([("bala",)], "text string")
     assert asked.select(fit_language_model(empty).predict(F.col("text")).alias("p")).first().p.lang == "und"
-    assert asked.select(fit_toxicity_model(empty).score(F.col("text"))).first()[0] < 0.5
+    assert asked.select(fit_toxicity_model(empty, empty).score(F.col("text"))).first()[0] < 0.5
 
 
 def test_toxic_sentences_are_found_from_document_labels(spark):
     clean = texts("aa", 150, 3)
     toxic = [t.replace(". ", f" {INSULT}. ", 1) for t in texts("aa", 60, 4)]
     rows = [(t, 0) for t in clean] + [(t, 1) for t in toxic] + [(None, 1), ("", 0)]
-    model = fit_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
+    documents = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    model = fit_toxicity_model(documents.drop("toxic"), documents.drop("text"))
     asked = spark.createDataFrame([(0, f"Mala kala. Sala {INSULT} bala! Kala."), (1, "Mala kala. Sala."), (2, None), (3, "")], "id int, text string")
     got = {r.id: r for r in asked.select("id", model.score(F.col("text")).alias("s"), model.offending_sentences(F.col("text")).alias("o")).collect()}
     assert got[0].s >= 0.5 and [INSULT in o.sentence for o in got[0].o] == [True] and got[0].o[0].start == 10
