@@ -42,6 +42,7 @@ BROADCAST_PAIRS = 250_000
 BUFFERED_SHINGLES = 1 << 21
 SEARCHED_AT_ONCE = 64
 SKETCH_BITS = 512
+ROWS_AT_ONCE = 500
 
 
 def shingle_sets(texts: Sequence[str | None], words: int) -> list[np.ndarray]:
@@ -99,6 +100,12 @@ def search(query: np.ndarray, candidates: list[np.ndarray], percent: int) -> lis
     return divide_skip(lists, {i: least_overlap(len(query), len(c), percent) for i, c in enumerate(candidates)})
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS_AT_ONCE``, so that few texts and sets are in memory together."""
+    for batch in batches:
+        yield from (batch.slice(start, ROWS_AT_ONCE) for start in range(0, batch.num_rows, ROWS_AT_ONCE))
+
+
 def _sets_of(batch: pa.RecordBatch, words: int) -> list[np.ndarray]:
     return shingle_sets(batch["text"].to_pylist(), words)
 
@@ -124,9 +131,9 @@ def _long_lists(documents: DataFrame, words: int) -> dict[int, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
+        for batch in _small(batches):
             held += _sets_of(batch, words)
-            size += sum(map(len, held[-batch.num_rows :])) if batch.num_rows else 0
+            size += sum(map(len, held[-batch.num_rows :]))
             if size > BUFFERED_SHINGLES:
                 yield repeated(held)
                 held, size = [], 0
@@ -158,7 +165,7 @@ def near_duplicate_groups(
     rank = np.array([r for _, r in sorted(zip(ranked, range(1, len(ranked) + 1), strict=True))], np.int64)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             ids, sizes, sketches, prefixes = [], [], [], []
             for shingles in _sets_of(batch, words):
                 late = np.zeros(len(shingles), np.int64)
@@ -268,7 +275,7 @@ def _search_pairs(texts: DataFrame, pairs: DataFrame, words: int, percent: int)
             linked = search(own, sets, percent) if sets else []
             return pa.RecordBatch.from_arrays([pa.array([query] * len(linked), pa.int64()), pa.array([nodes[i] for i in linked], pa.int64())], ["a", "b"])
 
-        for batch in batches:
+        for batch in _small(batches):
             for q, node, shingles in zip(batch["query"].to_pylist(), batch["node"].to_pylist(), _sets_of(batch, words), strict=True):
                 if _set_id(shingles) != node:  # another text under a repeated id
                     continue
