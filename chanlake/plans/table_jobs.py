@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chanlake import schemas
 from chanlake.operators import extract, integrity, lake_history, normalize, questions, shaping
-from chanlake.plans import answers, harvest, load, upkeep
+from chanlake.plans import answers, export, harvest, load, upkeep
 from chanlake.sources import jdbc, lake as lake_store, warehouse as wh_store
 from chanlake.sources.responses import counted_responses, read_responses as scan_shapes
 from chanlake.sources.tables import read_lake_tables, read_table, read_warehouse_tables
@@ -377,6 +377,10 @@ def export_warehouse_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jdbc.jdbc_summary(jdbc.read_jdbc(spark, url, props)).select("table_name", "row_count")
 
 
+def stage_relational_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export.stage_relational_export(spark, read_warehouse_tables(spark, tables_dir), new_run_folder(spark, "relational-export"))
+
+
 def read_warehouse_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     url, props = _embedded_database()
     jdbc.write_jdbc(read_warehouse_tables(spark, tables_dir), url, props)
