@@ -385,3 +385,10 @@ def read_warehouse_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     url, props = _embedded_database()
     jdbc.write_jdbc(read_warehouse_tables(spark, tables_dir), url, props)
     return jdbc.jdbc_summary(jdbc.read_jdbc(spark, url, props))
+
+
+def import_mysql_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The import, from an embedded database that stands in for the server."""
+    url, props = _embedded_database()
+    jdbc.write_jdbc(read_warehouse_tables(spark, tables_dir), url, props)
+    return jdbc.import_warehouse(spark, url, props, f"{new_run_folder(spark, 'import')}/warehouse")
