@@ -362,6 +362,12 @@ def purge_removed_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upkeep.purge_removed_videos(spark, read_table(spark, tables_dir, "api_responses"), *_stored_copies(spark, tables_dir, "purge"))
 
 
+def compact_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake_root = f"{new_run_folder(spark, 'compact')}/lake"
+    lake_store.seed_lake(spark, read_lake_tables(spark, tables_dir), lake_root)
+    return upkeep.compact_lake(spark, lake_root, read_warehouse_tables(spark, tables_dir))
+
+
 # --- relational copy ------------------------------------------------------------
 
 

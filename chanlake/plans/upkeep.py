@@ -187,3 +187,38 @@ def purge_removed_videos(spark: SparkSession, responses: DataFrame, lake_root: s
     harvests = spark.createDataFrame([(None,)], "harvest_id string")  # the log names no harvest: none gained records
     lake_store.write_lake(spark, {}, lake_root, harvests, gone)
     return purged
+
+
+# --- exact copies -----------------------------------------------------------------
+
+
+def compact_lake(spark: SparkSession, lake_root: str, wh: dict[str, DataFrame]) -> DataFrame:
+    """Delete exact copies of rows from the lake, so that harvests appended twice can be loaded.
+
+    Of rows equal in every column one stays; all others stay as they are. Only the
+    channels of harvests that hold copies are written again, and readers see them
+    before or after, never in between. One row per harvest: its rows left in each
+    dataset, how many were removed, and how many of its channels the load rules
+    reject with the copies but accept without them, against the warehouse ``wh``.
+    """
+    lake = lake_store.read_lake(spark, lake_root)
+    accepted = lambda tables: integrity.load_channels(tables, batch_tables(tables), wh).filter("accepted").select(*UNIT)
+    rows = lambda tables: lake_store.lake_summary(tables).groupBy("harvest_id").pivot("dataset", lake_store.DATASETS).agg(F.sum("row_count"))
+    loadable = materialize(spark, accepted(lake), "loadable")
+    before = materialize(spark, rows(lake), "rows_before")
+
+    # Equal rows have equal hashes; the few others that do are told apart when copies are dropped.
+    hashed = [frame.select(*UNIT, F.xxhash64(F.lit(d), *frame.columns).alias("row")) for d, frame in lake.items()]
+    doubled = reduce(lambda a, b: a.unionByName(b), hashed).groupBy(*UNIT, "row").count().filter("count > 1")
+    doubled = materialize(spark, doubled.select(*UNIT).distinct(), "doubled_channels")
+    if not doubled.isEmpty():
+        kept = {d: materialize(spark, frame.join(doubled, UNIT, "left_semi").distinct(), f"compacted_{d}") for d, frame in lake.items()}
+        lake_store.write_lake(spark, kept, lake_root, doubled.select("harvest_id").distinct(), {(d, lake_store.UNIT): doubled for d in kept})
+
+    lake = lake_store.read_lake(spark, lake_root)
+    unblocked = accepted(lake).join(loadable, UNIT, "left_anti").groupBy("harvest_id").agg(F.count("*").alias("unblocked"))
+    left = rows(lake).select("harvest_id", *[F.coalesce(d, F.lit(0)).alias(f"{d[:-1]}_rows") for d in lake])
+    total = sum(F.coalesce(d, F.lit(0)) for d in lake)
+    removed = F.col("total") - sum(F.col(f"{d[:-1]}_rows") for d in lake)
+    joined = left.join(before.select("harvest_id", total.alias("total")), "harvest_id").join(unblocked, "harvest_id", "left")
+    return joined.select(*left.columns, removed.alias("removed"), F.coalesce("unblocked", F.lit(0)).alias("unblocked"))

@@ -9,9 +9,11 @@ import pytest
 
 from chanlake import schemas
 from chanlake.plans import upkeep
+from chanlake.reference_sql import reference_sql
 from chanlake.sources import lake as lake_store
 from chanlake.sources import warehouse as wh_store
 from chanlake.sources.tables import read_lake_tables, read_table, read_warehouse_tables
+from tests.compare import duckdb_views
 
 START = dt.datetime(2026, 1, 1)
 VIDEO = {
@@ -88,3 +90,17 @@ def test_purge_deletes_once(spark, sf001, scratch):
     purged = upkeep.purge_removed_videos(spark, responses, *roots).collect()
     assert before - size() == sum(sum(r[2:]) for r in purged) > 0
     assert upkeep.purge_removed_videos(spark, responses, *roots).count() == 0
+
+
+def test_copies_are_deleted_and_channels_unblocked(spark, sf001, scratch):
+    root, wh, con = f"{scratch}/lake", read_warehouse_tables(spark, sf001), duckdb_views(sf001)
+    lake_store.seed_lake(spark, read_lake_tables(spark, sf001), root)
+    accepted = lambda: {r[:2] for r in con.execute(f"SELECT harvest_id, channel_id FROM ({reference_sql()['load_channels']}) WHERE accepted").fetchall()}
+    sizes = lambda: {h: n for h, *n in con.execute("SELECT harvest_id, COUNT(*) FILTER (t = 1), COUNT(*) FILTER (t = 2), COUNT(*) FILTER (t = 3) FROM (SELECT harvest_id, 1 AS t FROM lake_channels UNION ALL SELECT harvest_id, 2 FROM lake_videos UNION ALL SELECT harvest_id, 3 FROM lake_comments) GROUP BY 1").fetchall()}
+    loadable, before = accepted(), sizes()
+    for table in ("lake_channels", "lake_videos", "lake_comments"):
+        con.execute(f"CREATE OR REPLACE VIEW {table} AS SELECT DISTINCT * FROM read_parquet('{sf001}/{table}.parquet')")
+    gained = [h for h, _ in accepted() - loadable]
+    want = sorted((h, *n, sum(before[h]) - sum(n), gained.count(h)) for h, n in sizes().items())
+    assert rows(upkeep.compact_lake(spark, root, wh)) == want and sum(r[4] for r in want) > 0
+    assert rows(upkeep.compact_lake(spark, root, wh)) == [(*r[:4], 0, 0) for r in want]
