@@ -12,11 +12,13 @@ occur in at least T of the inverted lists of the text's shingles.
   then one drawn at random, which joins large groups of copies without trying
   their pairs. Then only members that are not yet connected are tried with each
   other.
-* Each set has a sketch of ``SKETCH_BITS`` bits, which tell whether an odd number
-  of its shingles fall on them. Two sketches differ in no more bits than the sets
-  differ in shingles, so pairs with too many are left out without being searched.
-* For each query the remaining count runs by DivideSkip over its candidates: the
-  short lists are merged with a heap, the long ones probed by binary search.
+* Each set has a sketch with at least as many bits as shingles, which tell whether
+  an odd number of its shingles fall on them. Two sketches, folded to one length,
+  differ in no more bits than the sets differ in shingles, so pairs with too many
+  are left out without being searched.
+* Each query's overlaps are counted by DivideSkip over the inverted lists of its
+  candidates: the short lists are merged with a heap, the long ones probed by
+  binary search.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +44,7 @@ DRAWS = 2
 BROADCAST_PAIRS = 250_000
 BUFFERED_SHINGLES = 1 << 21
 SEARCHED_AT_ONCE = 64
-SKETCH_BITS = 512
+LEAST_SKETCH_BITS = 512
 ROWS_AT_ONCE = 500
 
 
@@ -91,12 +94,13 @@ def divide_skip(lists: list[list[int]], needed: dict[int, int]) -> list[int]:
 
 
 def search(query: np.ndarray, candidates: list[np.ndarray], percent: int) -> list[int]:
-    """Which of the candidate sets link with the query."""
-    hits = [np.searchsorted(query, np.intersect1d(query, c, assume_unique=True)) for c in candidates]
-    lists: list[list[int]] = [[] for _ in range(len(query))]
-    for i, places in enumerate(hits):
-        for place in places.tolist():
-            lists[place].append(i)
+    """Which of the candidate sets link with the query, counted over their inverted lists."""
+    shingles = np.concatenate(candidates)
+    owners = np.repeat(np.arange(len(candidates)), [len(c) for c in candidates])
+    order = np.argsort(shingles, kind="stable")  # within a list, candidates stay in order
+    shingles, owners = shingles[order], owners[order]
+    edges = zip(np.searchsorted(shingles, query), np.searchsorted(shingles, query, "right"), strict=True)
+    lists = [owners[start:end].tolist() for start, end in edges if start < end]
     return divide_skip(lists, {i: least_overlap(len(query), len(c), percent) for i, c in enumerate(candidates)})
 
 
@@ -115,10 +119,22 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles.view(np.uint64)).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def parity_sketch(shingles: np.ndarray) -> list[int]:
-    """``SKETCH_BITS`` bits as 64-bit numbers: the parity of the shingles that fall on each."""
-    slots = (shingles.view(np.uint64) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    return np.packbits((np.bincount(slots, minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64).tolist()
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """One bit per slot: the parity of the shingles that fall on it. Slots are a power of two, no fewer than shingles."""
+    bits = max(LEAST_SKETCH_BITS, 1 << len(shingles).bit_length())
+    slots = (shingles.view(np.uint64) % np.uint64(bits)).astype(np.int64)
+    return np.packbits((np.bincount(slots, minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def fold(sketch: bytes, size: int) -> np.ndarray:
+    """The set's sketch of ``size`` bytes, from a longer one."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.int64).reshape(-1, size // 8), axis=0)
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """In how many bits two sketches differ once the longer one is folded to the length of the other."""
+    size = min(len(a), len(b))
+    return int(np.bitwise_count((fold(a, size) ^ fold(b, size)).view(np.uint64)).sum())
 
 
 def _long_lists(documents: DataFrame, words: int) -> dict[int, int]:
@@ -178,17 +194,20 @@ def near_duplicate_groups(
                 sizes.append(n)
                 sketches.append(parity_sketch(shingles))
                 prefixes.append(shingles[np.lexsort((shingles, late))[:short]])
-            lists = [pa.array(x, pa.list_(pa.int64())) for x in (sketches, prefixes)]
+            folded = [fold(s, LEAST_SKETCH_BITS // 8) for s in sketches]
+            lists = [pa.array(sketches, pa.binary()), *(pa.array(x, pa.list_(pa.int64())) for x in (folded, prefixes))]
             columns = [batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), *lists]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "n_shingles", "sketch", "short"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "n_shingles", "sketch", "folded", "short"])
 
     id_type = documents.schema[id_].dataType.simpleString()
-    described = texts.mapInArrow(describe, f"doc_id {id_type}, node long, n_shingles long, sketch array<long>, short array<long>")
+    described = texts.mapInArrow(describe, f"doc_id {id_type}, node long, n_shingles long, sketch binary, folded array<long>, short array<long>")
     rows = materialize(spark, described, "shingles")
     sets = rows.filter("n_shingles > 0").groupBy("node")
-    nodes = sets.agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    described = [F.first(c).alias(name) for c, name in (("n_shingles", "size"), ("sketch", "sketch"), ("folded", "folded"))]
+    nodes = sets.agg(F.min("doc_id").alias("first"), *described)
     nodes = materialize(spark, nodes, "nodes")
-    postings = sets.agg(F.first("short").alias("short")).select("node", F.posexplode("short").alias("place", "shingle"))
+    postings = sets.agg(F.first("n_shingles").alias("size"), F.first("short").alias("short"))
+    postings = postings.select("node", "size", F.posexplode("short").alias("place", "shingle"))
     postings = materialize(spark, postings, "postings")
     shared = postings.groupBy("shingle").agg(F.count("*").alias("members")).filter("members > 1")
     lists = materialize(spark, postings.join(shared, "shingle"), "lists")
@@ -197,11 +216,10 @@ def near_duplicate_groups(
     tried = spark.createDataFrame([], "tried_a long, tried_b long")
     for draw in range(DRAWS + 1):
         left = lists if draw == 0 else lists.filter("members > 2")  # of two members, the only pair has been tried
-        state = nodes.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        members = left.join(state, "node")
-        pairs = _drawn_pairs(members, draw) if draw < DRAWS else _open_pairs(members)
-        pairs = _possible(pairs, percent).join(tried, (F.col("a.node") == F.col("tried_a")) & (F.col("b.node") == F.col("tried_b")), "left_anti")
-        pairs = materialize(spark, pairs, "pairs")
+        members = left.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        pairs = _drawn_pairs(members, draw, percent) if draw < DRAWS else _open_pairs(members, nodes, percent)
+        pairs = pairs.join(tried, (F.col("a") == F.col("tried_a")) & (F.col("b") == F.col("tried_b")), "left_anti")
+        pairs = materialize(spark, _alike(pairs, nodes, percent), "pairs")
         tried = tried.unionByName(pairs.select("a.node", "b.node").toDF("tried_a", "tried_b"))
         links = materialize(spark, _search_pairs(texts, pairs, words, percent), "links")
         if not links.isEmpty():
@@ -213,43 +231,66 @@ def near_duplicate_groups(
     )
 
 
-_MEMBER = ("node", "first", "size", "place", "sketch")
+_MEMBER = ("node", "size", "place", "root")
 
 
-def _drawn_pairs(members: DataFrame, draw: int) -> DataFrame:
+def _drawn_pairs(members: DataFrame, draw: int, percent: int) -> DataFrame:
     """Each list's members with one of them, unless already connected.
 
     First it is a member with the fewest rare shingles, which most copies
     resemble more than they do each other; then any, drawn by a hash.
     """
     lot = F.struct(F.col("place") if draw == 0 else F.lit(0), F.xxhash64("node", "shingle", F.lit(draw)))
-    drawn = members.groupBy("shingle").agg(F.min_by(F.struct("root", F.struct(*_MEMBER).alias("a")), lot).alias("drawn"))
-    pairs = members.join(drawn, "shingle").filter(F.col("root") != F.col("drawn.root"))
-    return pairs.select("drawn.a", F.struct(*_MEMBER).alias("b"))
+    drawn = members.groupBy("shingle").agg(F.min_by(F.struct(*_MEMBER), lot).alias("y"))
+    return _possible(members.select("shingle", F.struct(*_MEMBER).alias("x")).join(drawn, "shingle"), percent)
+
 
+def _open_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs within lists whose members are not connected yet.
 
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """All pairs within lists whose members are not connected yet."""
+    Lists are split into bands of sizes, each ``percent`` of the one above, so that
+    a member meets only those of its own band and the next lower one. The sketches,
+    folded to ``LEAST_SKETCH_BITS``, go along, so the join emits few pairs in vain.
+    """
     open_ = members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    left = members.join(open_.select("shingle"), "shingle").select("shingle", "root", F.struct(*_MEMBER).alias("a"))
-    right = left.select("shingle", F.col("root").alias("other"), F.col("a").alias("b"))
-    return left.join(right, "shingle").filter("root < other").select("a", "b")
+    band = F.floor(F.log("size") / F.log(F.lit(100 / min(percent, 99)))).alias("band")
+    open_members = members.join(open_.select("shingle"), "shingle").join(nodes.select("node", "folded"), "node")
+    right = open_members.select("shingle", band, F.struct(*_MEMBER, "folded").alias("y"))
+    left = right.select("shingle", F.explode(F.array("band", F.col("band") - 1)).alias("band"), F.col("y").alias("x"))
+    larger = F.struct("x.size", "x.node") > F.struct("y.size", "y.node")
+    differing = sum(F.bit_count(F.col("x.folded")[i].bitwiseXOR(F.col("y.folded")[i])) for i in range(LEAST_SKETCH_BITS // 64))
+    alike = differing * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
+    return _possible(left.join(right, ["shingle", "band"]).filter(larger & alike), percent)
 
 
 def _possible(pairs: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs that can still reach T, the node with the lesser number first.
+    """The distinct pairs of members x and y that can still reach T, as nodes a < b.
 
     In the first list that two nodes share, what follows in the shorter rest is
-    all that they can have in common. Linked sets of x and y shingles differ in
-    at most x + y - 2 T, and their sketches in no more bits.
+    all that they can have in common.
     """
-    a, b = F.col("a"), F.col("b")
-    rest = F.least(a["size"] - a["place"], b["size"] - b["place"])
-    both = a["size"] + b["size"]
-    differing = sum(F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(SKETCH_BITS // 64))
-    pairs = pairs.filter((rest * (100 + percent) >= both * percent) & (differing * (100 + percent) <= both * (100 - percent)))
-    a, b = (F.struct(x["node"].alias("node"), x["first"].alias("first")) for x in (a, b))
-    return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    x, y = F.col("x"), F.col("y")
+    rest = F.least(x["size"] - x["place"], y["size"] - y["place"])
+    pairs = pairs.filter((x["root"] != y["root"]) & (rest * (100 + percent) >= (x["size"] + y["size"]) * percent))
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
+def _alike(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches allow a link, each node with its first document.
+
+    Linked sets of x and y shingles differ in at most x + y - 2 T of them.
+    """
+
+    @F.pandas_udf("long")
+    def differing(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([differing_bits(x, y) for x, y in zip(a, b, strict=True)], dtype="int64")
+
+    for side in ("a", "b"):
+        described = nodes.select(F.col("node").alias(side), F.struct("node", "first").alias(f"{side}_node"), *[F.col(c).alias(f"{side}_{c}") for c in ("size", "sketch")])
+        pairs = pairs.join(described, side)
+    most = (F.col("a_size") + F.col("b_size")) * (100 - percent)
+    alike = pairs.filter(differing("a_sketch", "b_sketch") * (100 + percent) <= most)
+    return alike.select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
 
 
 def _search_pairs(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:

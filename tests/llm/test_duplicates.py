@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from chanlake.llm import exact_dedup, order_minhash
-from chanlake.llm.ngram_join import near_duplicate_groups, representatives
+from chanlake.llm.ngram_join import differing_bits, near_duplicate_groups, parity_sketch, representatives, search
 from chanlake.llm.order_minhash import fingerprint
 
 SCHEMA = "doc_id long, text string, copies string"
@@ -61,6 +62,20 @@ def test_groups_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {root for _, root in expected.values()} and kept.columns == frame.columns
 
 
+def test_search_and_sketches_equal_set_operations():
+    rng = np.random.default_rng(5)
+    values = np.unique(rng.integers(-(2**63), 2**63, 700))
+    query = values[:600]
+    candidates = [np.sort(rng.choice(values, n, replace=False)) for n in (1, 30, 500, 550, 600, 650, 690, 700)]
+    common = [len(np.intersect1d(query, c)) for c in candidates]
+    for percent in (30, 70, 80, 90):
+        linked = [i for i, c in enumerate(candidates) if 100 * common[i] >= percent * (len(c) + len(query) - common[i])]
+        assert search(query, candidates, percent) == linked
+    for n, c in zip(common, candidates, strict=True):
+        assert differing_bits(parity_sketch(query), parity_sketch(c)) <= len(query) + len(c) - 2 * n
+    assert differing_bits(parity_sketch(query), parity_sketch(query)) == 0
+
+
 def test_rows_with_null_or_repeated_ids_are_decided_by_their_texts(spark):
     # Made up for the test: three texts, each with a near copy, and texts without one.
     texts = {c: " ".join(f"{c}{i}" for i in range(60)) for c in "abcdefg"}
