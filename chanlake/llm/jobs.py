@@ -27,6 +27,7 @@ from chanlake.llm import (
     toxicity,
 )
 from chanlake.sources.tables import table_path
+from chanlake.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
@@ -78,7 +79,8 @@ def byte_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def context_limits(spark: SparkSession, folder: str) -> DataFrame:
     """How many documents and tokens each context limit keeps."""
     counts = byte_pairs.token_count(F.col("text"), byte_pairs.read_ranks(tokenizer_dir()))
-    return token_counts.context_limits(token_counts.length_histogram(read(spark, folder, "documents"), counts))
+    histogram = token_counts.length_histogram(read(spark, folder, "documents"), counts)
+    return token_counts.context_limits(materialize(spark, histogram, "lengths"))  # written once, read twice
 
 
 def pack_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
