@@ -45,6 +45,7 @@ BROADCAST_PAIRS = 250_000
 BUFFERED_SHINGLES = 1 << 21
 SEARCHED_AT_ONCE = 64
 LEAST_SKETCH_BITS = 512
+MOST_CARRIED_BITS = 1 << 15
 ROWS_AT_ONCE = 500
 
 
@@ -131,6 +132,16 @@ def fold(sketch: bytes, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(np.frombuffer(sketch, np.int64).reshape(-1, size // 8), axis=0)
 
 
+def carried_sketch(sketch: bytes, shingles: int) -> np.ndarray:
+    """The sketch of a large set with over half as many bits as shingles, at most ``MOST_CARRIED_BITS``.
+
+    Two unrelated sets differ in half of these bits, which is more than linked
+    ones can. Sets for which ``LEAST_SKETCH_BITS`` are enough have none.
+    """
+    bits = min(1 << (shingles // 2).bit_length(), MOST_CARRIED_BITS)
+    return fold(sketch, bits // 8) if bits > LEAST_SKETCH_BITS else np.array([], np.int64)
+
+
 def differing_bits(a: bytes, b: bytes) -> int:
     """In how many bits two sketches differ once the longer one is folded to the length of the other."""
     size = min(len(a), len(b))
@@ -195,15 +206,17 @@ def near_duplicate_groups(
                 sketches.append(parity_sketch(shingles))
                 prefixes.append(shingles[np.lexsort((shingles, late))[:short]])
             folded = [fold(s, LEAST_SKETCH_BITS // 8) for s in sketches]
-            lists = [pa.array(sketches, pa.binary()), *(pa.array(x, pa.list_(pa.int64())) for x in (folded, prefixes))]
+            carried = [carried_sketch(s, n) for s, n in zip(sketches, sizes, strict=True)]
+            lists = [pa.array(sketches, pa.binary()), *(pa.array(x, pa.list_(pa.int64())) for x in (folded, carried, prefixes))]
             columns = [batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), *lists]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "n_shingles", "sketch", "folded", "short"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "n_shingles", "sketch", "folded", "carried", "short"])
 
     id_type = documents.schema[id_].dataType.simpleString()
-    described = texts.mapInArrow(describe, f"doc_id {id_type}, node long, n_shingles long, sketch binary, folded array<long>, short array<long>")
+    columns = f"doc_id {id_type}, node long, n_shingles long, sketch binary, folded array<long>, carried array<long>, short array<long>"
+    described = texts.mapInArrow(describe, columns)
     rows = materialize(spark, described, "shingles")
     sets = rows.filter("n_shingles > 0").groupBy("node")
-    described = [F.first(c).alias(name) for c, name in (("n_shingles", "size"), ("sketch", "sketch"), ("folded", "folded"))]
+    described = [F.first(c).alias(name) for c, name in (("n_shingles", "size"), *((c, c) for c in ("sketch", "folded", "carried")))]
     nodes = sets.agg(F.min("doc_id").alias("first"), *described)
     nodes = materialize(spark, nodes, "nodes")
     postings = sets.agg(F.first("n_shingles").alias("size"), F.first("short").alias("short"))
@@ -242,36 +255,51 @@ def _drawn_pairs(members: DataFrame, draw: int, percent: int) -> DataFrame:
     """
     lot = F.struct(F.col("place") if draw == 0 else F.lit(0), F.xxhash64("node", "shingle", F.lit(draw)))
     drawn = members.groupBy("shingle").agg(F.min_by(F.struct(*_MEMBER), lot).alias("y"))
-    return _possible(members.select("shingle", F.struct(*_MEMBER).alias("x")).join(drawn, "shingle"), percent)
+    return _distinct(members.select("shingle", F.struct(*_MEMBER).alias("x")).join(drawn, "shingle").filter(_reachable(percent)))
 
 
 def _open_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs within lists whose members are not connected yet.
 
     Lists are split into bands of sizes, each ``percent`` of the one above, so that
-    a member meets only those of its own band and the next lower one. The sketches,
-    folded to ``LEAST_SKETCH_BITS``, go along, so the join emits few pairs in vain.
+    a member meets only those of its own band and the next lower one. Sketches go
+    along, so that the join emits few pairs in vain: one of ``LEAST_SKETCH_BITS``,
+    and for large sets a longer one, compared where the first allows a link.
     """
     open_ = members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     band = F.floor(F.log("size") / F.log(F.lit(100 / min(percent, 99)))).alias("band")
-    open_members = members.join(open_.select("shingle"), "shingle").join(nodes.select("node", "folded"), "node")
-    right = open_members.select("shingle", band, F.struct(*_MEMBER, "folded").alias("y"))
+    open_members = members.join(open_.select("shingle"), "shingle").join(nodes.select("node", "folded", "carried"), "node")
+    right = open_members.select("shingle", band, F.struct(*_MEMBER, "folded", "carried").alias("y"))
     left = right.select("shingle", F.explode(F.array("band", F.col("band") - 1)).alias("band"), F.col("y").alias("x"))
     larger = F.struct("x.size", "x.node") > F.struct("y.size", "y.node")
+    most = (F.col("x.size") + F.col("y.size")) * (100 - percent)
     differing = sum(F.bit_count(F.col("x.folded")[i].bitwiseXOR(F.col("y.folded")[i])) for i in range(LEAST_SKETCH_BITS // 64))
-    alike = differing * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
-    return _possible(left.join(right, ["shingle", "band"]).filter(larger & alike), percent)
+    alike = (differing * (100 + percent) <= most) & (F.expr(_CARRIED_DIFFER) * (100 + percent) <= most)
+    return _distinct(left.join(right, ["shingle", "band"]).filter(larger & _reachable(percent) & alike))
 
 
-def _possible(pairs: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs of members x and y that can still reach T, as nodes a < b.
+# In how many bits the longer sketches differ; the larger set's may be twice as long and is then folded.
+# 0 where the smaller set has none or the lengths are further apart.
+_CARRIED_DIFFER = """
+    if(size(y.carried) = 0 or size(x.carried) > 2 * size(y.carried), 0,
+       aggregate(sequence(0, size(y.carried) - 1), 0, (n, i) -> n + bit_count(
+           x.carried[i] ^ y.carried[i] ^ if(size(x.carried) > size(y.carried), x.carried[i + size(y.carried)], 0L))))
+"""
+
+
+def _reachable(percent: int) -> Column:
+    """Whether members x and y of a list are not connected yet and can still reach T.
 
     In the first list that two nodes share, what follows in the shorter rest is
     all that they can have in common.
     """
     x, y = F.col("x"), F.col("y")
     rest = F.least(x["size"] - x["place"], y["size"] - y["place"])
-    pairs = pairs.filter((x["root"] != y["root"]) & (rest * (100 + percent) >= (x["size"] + y["size"]) * percent))
+    return (x["root"] != y["root"]) & (rest * (100 + percent) >= (x["size"] + y["size"]) * percent)
+
+
+def _distinct(pairs: DataFrame) -> DataFrame:
+    """The distinct pairs of members x and y, as nodes a < b."""
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 

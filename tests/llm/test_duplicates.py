@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from chanlake.llm import exact_dedup, order_minhash
+from chanlake.llm import exact_dedup, ngram_join, order_minhash
 from chanlake.llm.ngram_join import differing_bits, near_duplicate_groups, parity_sketch, representatives, search
 from chanlake.llm.order_minhash import fingerprint
 
@@ -76,6 +76,35 @@ def test_search_and_sketches_equal_set_operations():
     assert differing_bits(parity_sketch(query), parity_sketch(query)) == 0
 
 
+def test_long_sketches_leave_only_pairs_that_may_link(spark):
+    rng = np.random.default_rng(6)
+    passage = rng.integers(-(2**63), 2**63, 40)
+    sets = []
+    for n in (900, 1020, 1030, 2000, 4090, 4100, 9000, 300_000):
+        one = np.append(rng.integers(-(2**63), 2**63, n), passage)
+        near = np.append(one[: -n // 30], rng.integers(-(2**63), 2**63, n // 30))
+        sets += [np.unique(x) for x in (one, near, np.append(rng.integers(-(2**63), 2**63, n), passage))]
+    nodes, members = [], []
+    for i, x in enumerate(sets):
+        sketch = parity_sketch(x)
+        carried = ngram_join.carried_sketch(sketch, len(x))
+        assert len(carried) * 64 <= ngram_join.MOST_CARRIED_BITS
+        nodes.append((i, ngram_join.fold(sketch, ngram_join.LEAST_SKETCH_BITS // 8).tolist(), carried.tolist()))
+        members.append((7, i, len(x), 0, i))
+    nodes = spark.createDataFrame(nodes, "node long, folded array<long>, carried array<long>")
+    members = spark.createDataFrame(members, "shingle long, node long, size long, place long, root long")
+    for percent in (60, 85):
+        pairs = {(r.a, r.b) for r in ngram_join._open_pairs(members, nodes, percent).collect()}
+        linked = {
+            (a, b)
+            for a in range(len(sets))
+            for b in range(a + 1, len(sets))
+            if 100 * (n := len(np.intersect1d(sets[a], sets[b]))) >= percent * (len(sets[a]) + len(sets[b]) - n)
+        }
+        assert linked <= pairs and len(linked) == 8
+    assert pairs - linked <= {(21, 23), (22, 23), (21, 22)}  # only the sketches of the longest texts are full
+
+
 def test_rows_with_null_or_repeated_ids_are_decided_by_their_texts(spark):
     # Made up for the test: three texts, each with a near copy, and texts without one.
     texts = {c: " ".join(f"{c}{i}" for i in range(60)) for c in "abcdefg"}
