@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake import schemas
-from chanlake.operators import daily_counters, extract, integrity, lake_history, normalize, questions, shaping
+from chanlake.operators import audiences, daily_counters, extract, integrity, lake_history, normalize, questions, shaping
 from chanlake.plans import answers, export, harvest, load, metadata_history, upkeep
 from chanlake.sources import jdbc, lake as lake_store, warehouse as wh_store
 from chanlake.sources.responses import counted_responses, read_responses as scan_shapes
@@ -76,6 +76,10 @@ def daily_channel_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_counters.daily_channel_counters(read_table(spark, tables_dir, "lake_channels"))
 
 
+def audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audiences.audience_overlap(spark, read_table(spark, tables_dir, "lake_comments"))
+
+
 def build_metadata_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "metadata-history")
     return metadata_history.build_metadata_history(spark, read_lake_tables(spark, tables_dir), folder)
