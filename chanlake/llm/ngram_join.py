@@ -31,7 +31,7 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chanlake.llm.components import components
@@ -221,12 +221,12 @@ def near_duplicate_groups(
     nodes = materialize(spark, nodes, "nodes")
     postings = sets.agg(F.first("n_shingles").alias("size"), F.first("short").alias("short"))
     postings = postings.select("node", "size", F.posexplode("short").alias("place", "shingle"))
-    postings = materialize(spark, postings, "postings")
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("members")).filter("members > 1")
-    lists = materialize(spark, postings.join(shared, "shingle"), "lists")
+    members = F.count("*").over(Window.partitionBy("shingle"))  # one sort of the postings; a long list may go to disk
+    lists = materialize(spark, postings.withColumn("members", members).filter("members > 1"), "lists")
 
-    joined = spark.createDataFrame([], "node long, root long")
-    tried = spark.createDataFrame([], "tried_a long, tried_b long")
+    none = spark.range(0)
+    joined = none.select(F.col("id").alias("node"), F.col("id").alias("root"))
+    tried = none.select(F.col("id").alias("tried_a"), F.col("id").alias("tried_b"))
     for draw in range(DRAWS + 1):
         left = lists if draw == 0 else lists.filter("members > 2")  # of two members, the only pair has been tried
         members = left.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))

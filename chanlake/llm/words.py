@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 
 WORD, GAP, SENTENCE_END = 0, 1, 2
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 CHUNK_CHARS = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15

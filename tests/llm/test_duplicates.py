@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pyarrow as pa
 from chanlake.llm import exact_dedup, ngram_join, order_minhash
 from chanlake.llm.ngram_join import differing_bits, near_duplicate_groups, parity_sketch, representatives, search
 from chanlake.llm.order_minhash import fingerprint
+from chanlake.llm.words import hash_words, white_space_gaps
 
 SCHEMA = "doc_id long, text string, copies string"
 
@@ -138,3 +140,14 @@ def test_long_texts_have_the_fingerprint_of_all_their_parts(monkeypatch):
     quick = fingerprint(text)
     monkeypatch.setattr(order_minhash, "LONG_TEXT", len(text))
     assert quick == fingerprint(text)
+
+
+def test_hashing_words_takes_little_memory():
+    text = "word " * 10 + "longer" * 20 + " "
+    texts = [text * 20_000]
+    hash_words(texts, white_space_gaps())  # powers are kept from call to call
+    tracemalloc.start()
+    hash_words(texts, white_space_gaps())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * len(texts[0])
